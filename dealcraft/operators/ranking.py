@@ -5,6 +5,10 @@ of a group to one task; a group holding a third of the table would then sort
 a third of the table alone.  Here rows are range-partitioned on (g, o), so a
 large group spans several partitions; each partition numbers its slice, and a
 small table of per-(partition, group) counts gives every slice its offset.
+
+The numbered slices are read twice (for the counts and for the final join),
+and a partition id is only meaningful for one physical plan, so the slices
+are checkpointed to the shared checkpoint folder first.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealcraft.session import cut_lineage
+
 
 def row_number_by_range(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str,
                         num_partitions: int | None = None, start: int = 1) -> DataFrame:
@@ -22,8 +28,8 @@ def row_number_by_range(df: DataFrame, group: Sequence[str], order: Sequence[str
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *group, *order)
               .withColumn("__pid", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__pid", *group).orderBy(*order)))
+    local = cut_lineage(ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__pid", *group).orderBy(*order))))
     counts = local.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__slice"))
     # One row per (partition, group): a group has at most one row per partition.
     before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -83,7 +83,7 @@ def narrowing_report(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     for c in cols:
         aggs += [F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi"),
-                 F.max(F.when(F.col(c) != F.floor(F.col(c)), 1).otherwise(0)).alias(f"{c}__frac")]
+                 F.max(F.when((F.col(c) % 1) != 0, 1).otherwise(0)).alias(f"{c}__frac")]
     wide = df.agg(*aggs)
     rows = []
     for c in cols:
