@@ -115,15 +115,20 @@ def ngram_vocabulary(spark: SparkSession, data_dir: str, max_features: int = 170
     return vocab.select("term", "term_index", "n")
 
 
-def tfidf_weights(tf: DataFrame, docs: DataFrame, max_features: int) -> DataFrame:
+def tfidf_weights(tf: DataFrame, docs: DataFrame, max_features: int | None) -> DataFrame:
     """(1 + ln tf)(1 + ln(N / df)) over the ``max_features`` most frequent terms, rows scaled to unit length.
 
-    ``docs`` holds one row per document (N counts empty documents too).
+    ``docs`` holds one row per document (N counts empty documents too);
+    ``max_features=None`` keeps every term.
     """
     stats = corpus_counts(tf)
-    vocab = top_terms(stats, max_features).select("term", "n_docs")
+    if max_features is None:
+        # Every term is kept: the vocabulary grows with the corpus, so it is joined, not broadcast.
+        vocab = stats.select("term", "n_docs")
+    else:
+        vocab = F.broadcast(top_terms(stats, max_features).select("term", "n_docs"))
     n_docs = docs.agg(F.count(F.lit(1)).alias("__N"))
-    weighted = (tf.join(F.broadcast(vocab), "term")
+    weighted = (tf.join(vocab, "term")
                 .crossJoin(F.broadcast(n_docs))
                 .withColumn("weight", (1 + F.log("tf")) * (1 + F.log(F.col("__N") / F.col("n_docs")))))
     norm = Window.partitionBy(*KEY)
