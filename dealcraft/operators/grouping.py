@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealcraft.operators.scalar import with_scalars
+
 
 def fill_by_group_mean(df: DataFrame, col: str, by: Sequence[str], out: str | None = None) -> DataFrame:
     """Replace NULLs of ``col`` with the mean of non-null values sharing ``by``.
@@ -45,10 +47,10 @@ def weighted_fill_value(stats: DataFrame, value: str, weight: str) -> DataFrame:
 def fill_with_weighted_mean(df: DataFrame, stats: DataFrame, value: str, weight: str) -> DataFrame:
     """Fill NULLs of ``value`` in ``df`` with the row-weighted mean over ``stats``.
 
-    The fill table is a single row, so the cross join is a one-row broadcast.
+    The fill value is a single number, attached as a scalar subquery.
     """
     fill = weighted_fill_value(stats, value, weight)
-    return (df.crossJoin(F.broadcast(fill))
+    return (with_scalars(df, fill)
             .withColumn(value, F.coalesce(F.col(value), F.col(f"__fill_{value}")))
             .drop(f"__fill_{value}"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealcraft.operators.ranking import dense_codes
+from dealcraft.operators.scalar import with_scalars
 
 
 def log_offset(c: Column, eps: float = 0.001) -> Column:
@@ -37,7 +38,7 @@ def standard_scale(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), s
     for c in cols:
         aggs += [F.avg(c).alias(f"__mu_{c}"), F.stddev_pop(c).alias(f"__sd_{c}")]
     fitted = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    joined = df.join(fitted, by, "left") if by else df.crossJoin(F.broadcast(fitted))
+    joined = df.join(fitted, by, "left") if by else with_scalars(df, fitted)
     exprs = {}
     for c in cols:
         sd = F.col(f"__sd_{c}")
@@ -49,7 +50,7 @@ def standard_scale(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), s
 def minmax_scale(df: DataFrame, cols: Sequence[str], suffix: str = "_mm") -> DataFrame:
     """(x - min) / (max - min) over the whole table; 0 where max equals min."""
     bounds = df.agg(*[e for c in cols for e in (F.min(c).alias(f"__lo_{c}"), F.max(c).alias(f"__hi_{c}"))])
-    joined = df.crossJoin(F.broadcast(bounds))
+    joined = with_scalars(df, bounds)
     exprs = {}
     for c in cols:
         lo, hi = F.col(f"__lo_{c}"), F.col(f"__hi_{c}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dealcraft.functions import text as X
 from dealcraft.sources.tables import listings
+from dealcraft.operators.scalar import with_scalars
 
 KEY = ["split", "item_id"]
 
@@ -66,7 +67,7 @@ def unique_word_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     w = X.words(X.text_or_empty("description"))
     pct = base.select(*KEY, F.when(F.size(w) > 0, 100.0 * F.size(F.array_distinct(w)) / F.size(w)).alias("unique_pct"))
     fill = pct.agg(F.avg("unique_pct").alias("__fill"))
-    return pct.crossJoin(F.broadcast(fill)).select(*KEY, F.coalesce("unique_pct", "__fill").alias("unique_pct"))
+    return with_scalars(pct, fill).select(*KEY, F.coalesce("unique_pct", "__fill").alias("unique_pct"))
 
 
 # ---------------------------------------------------------------- n-grams and vocabularies
@@ -128,8 +129,7 @@ def tfidf_weights(tf: DataFrame, docs: DataFrame, max_features: int | None) -> D
     else:
         vocab = F.broadcast(top_terms(stats, max_features).select("term", "n_docs"))
     n_docs = docs.agg(F.count(F.lit(1)).alias("__N"))
-    weighted = (tf.join(vocab, "term")
-                .crossJoin(F.broadcast(n_docs))
+    weighted = (with_scalars(tf.join(vocab, "term"), n_docs)
                 .withColumn("weight", (1 + F.log("tf")) * (1 + F.log(F.col("__N") / F.col("n_docs")))))
     norm = Window.partitionBy(*KEY)
     return weighted.withColumn("weight", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(norm))) \
