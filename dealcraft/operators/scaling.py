@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealcraft.operators.ranking import dense_codes
-from dealcraft.operators.scalar import with_scalars
 
 
 def log_offset(c: Column, eps: float = 0.001) -> Column:
@@ -32,31 +31,49 @@ def clip(c: Column, lo: float, hi: float) -> Column:
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), suffix: str = "_z") -> DataFrame:
-    """Z-score with the population deviation, within ``by`` groups; 0 where the deviation is 0."""
+    """Z-score with the population deviation, within ``by`` groups; 0 where the deviation is 0.
+
+    Without ``by`` the fitted mean and deviation of every column form one row,
+    read on the driver (two numbers per column) and applied as constants.
+    """
     by = list(by)
     aggs = []
     for c in cols:
         aggs += [F.avg(c).alias(f"__mu_{c}"), F.stddev_pop(c).alias(f"__sd_{c}")]
-    fitted = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    joined = df.join(fitted, by, "left") if by else with_scalars(df, fitted)
+    if not cols:
+        return df
+    if by:
+        joined = df.join(df.groupBy(*by).agg(*aggs), by, "left")
+        mu = {c: F.col(f"__mu_{c}") for c in cols}
+        sd = {c: F.col(f"__sd_{c}") for c in cols}
+    else:
+        fitted = df.agg(*aggs).first()
+        joined = df
+        mu = {c: F.lit(fitted[f"__mu_{c}"]).cast("double") for c in cols}
+        sd = {c: F.lit(fitted[f"__sd_{c}"]).cast("double") for c in cols}
     exprs = {}
     for c in cols:
-        sd = F.col(f"__sd_{c}")
         exprs[c + suffix] = F.when(F.col(c).isNull(), F.lit(None).cast("double")) \
-            .when(sd == 0, F.lit(0.0)).otherwise((F.col(c) - F.col(f"__mu_{c}")) / sd)
-    return joined.withColumns(exprs).drop(*[f"__{p}_{c}" for c in cols for p in ("mu", "sd")])
+            .when(sd[c] == 0, F.lit(0.0)).otherwise((F.col(c) - mu[c]) / sd[c])
+    out = joined.withColumns(exprs)
+    return out.drop(*[f"__{p}_{c}" for c in cols for p in ("mu", "sd")]) if by else out
 
 
 def minmax_scale(df: DataFrame, cols: Sequence[str], suffix: str = "_mm") -> DataFrame:
-    """(x - min) / (max - min) over the whole table; 0 where max equals min."""
-    bounds = df.agg(*[e for c in cols for e in (F.min(c).alias(f"__lo_{c}"), F.max(c).alias(f"__hi_{c}"))])
-    joined = with_scalars(df, bounds)
+    """(x - min) / (max - min) over the whole table; 0 where max equals min.
+
+    The bounds of every column form one row, read on the driver (two numbers
+    per column) and applied as constants.
+    """
+    if not cols:
+        return df
+    bounds = df.agg(*[e for c in cols for e in (F.min(c).alias(f"__lo_{c}"), F.max(c).alias(f"__hi_{c}"))]).first()
     exprs = {}
     for c in cols:
-        lo, hi = F.col(f"__lo_{c}"), F.col(f"__hi_{c}")
+        lo, hi = F.lit(bounds[f"__lo_{c}"]).cast("double"), F.lit(bounds[f"__hi_{c}"]).cast("double")
         exprs[c + suffix] = F.when(F.col(c).isNull(), F.lit(None).cast("double")) \
             .when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo))
-    return joined.withColumns(exprs).drop(*[f"__{p}_{c}" for c in cols for p in ("lo", "hi")])
+    return df.withColumns(exprs)
 
 
 def fit_label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:

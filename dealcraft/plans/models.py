@@ -7,13 +7,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcraft.functions import text as X
+from dealcraft.operators import lattice as L
 from dealcraft.operators import models as M
 from dealcraft.operators.blend import rmse
 from dealcraft.operators.grouping import fill_by_group_mean
 from dealcraft.operators.ranking import dense_codes
 from dealcraft.operators.scaling import clip
+from dealcraft.plans.lattices import LATTICE_KEYS
 from dealcraft.plans.selection import count_lattice_features
-from dealcraft.plans.text import corpus_counts, description_word_terms, tfidf_weights, top_terms
+from dealcraft.plans.sequences import EXPORT_CODE_COLUMNS, SEQUENCE_LENGTH, token_sequence_export
+from dealcraft.plans.text import corpus_counts, description_word_terms, document_terms, tfidf_weights, top_terms
 from dealcraft.plans.transforms import _unit_hash, assign_folds, coded_listings
 from dealcraft.sources.predictions import write_submission
 from dealcraft.sources.tables import listings
@@ -56,17 +60,15 @@ def half_ridge_feature(spark: SparkSession, data_dir: str, alpha: float = 5.0, s
 
 def tfidf_svd_components(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Projections of every listing's title word TF-IDF row on the top ``k`` right singular vectors."""
-    from dealcraft.functions import text as X
-    from dealcraft.plans.text import document_terms
     docs = listings(spark, data_dir, ["title"])
     tf = document_terms(docs, X.with_bigrams(X.tokens(X.text_or_empty("title"), 1)))
     weights = tfidf_weights(tf, docs, None)
     index = dense_codes(weights.select(F.lit(0).alias("__g"), "term"), ["__g"], "term", "term_index") \
         .select("term", F.col("term_index").cast("int"))
-    long = cut_lineage(weights.join(index, "term").select(*KEY, "term_index", "weight"))
+    long = weights.join(index, "term").select(*KEY, "term_index", "weight")
     size = max(index.count(), 1)  # number of distinct terms: one number
-    vecs = cut_lineage(M.sparse_rows(docs, long, KEY, "term_index", "weight", size))
-    return M.svd_components(vecs, KEY, long, "term_index", "weight", k)
+    vecs = M.sparse_rows(docs, long, KEY, "term_index", "weight", size)
+    return M.svd_components(vecs, KEY, k)
 
 
 # ---------------------------------------------------------------- boosted trees
@@ -180,12 +182,28 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, k: int = 5, roun
         scored.select(*KEY, F.col("prediction").alias("oof")))
 
 
+# ---------------------------------------------------------------- neural network scoring
+
+def nn_batch_scoring(spark: SparkSession, data_dir: str, make_model=None, batch_size: int = 1024) -> DataFrame:
+    """Score every exported listing (100 word ids and category codes) with a caller's network, clipped to [0, 1].
+
+    ``make_model`` returns a function of (tokens, codes) NumPy batches; the
+    default is a seeded stand-in network.
+    """
+    export = token_sequence_export(spark, data_dir)
+    n_codes = len(EXPORT_CODE_COLUMNS)
+    factory = make_model or (lambda: M.SeededSequenceNetwork(seed=0, n_codes=n_codes))
+    scored = M.score_batches(export, factory, ["tokens", "codes"], [[SEQUENCE_LENGTH], [n_codes]],
+                             batch_size=batch_size)
+    return scored.select(*KEY, "prediction")
+
+
 # ---------------------------------------------------------------- aggregate feature search
 
 def aggregate_importances(spark: SparkSession, data_dir: str, rounds: int = 30) -> DataFrame:
     """(feature, split_count, gain) of the 162 count-lattice features in boosted trees fitted on train."""
     feats = count_lattice_features(spark, data_dir).where(F.col("split") == "train")
-    names = sorted(feats.select("feature").distinct().toPandas()["feature"])  # the key-set names, at most 162
+    names = sorted(L.key_set_name(s) for s in L.key_sets(LATTICE_KEYS))
     wide = feats.groupBy(*KEY).pivot("feature", names).agg(F.first("value"))
     labels = listings(spark, data_dir, ["deal_probability"]).where(F.col("split") == "train")
     table = wide.join(labels, KEY).where(F.col("deal_probability").isNotNull()) \
