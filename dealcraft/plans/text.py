@@ -18,32 +18,64 @@ from dealcraft.operators.scalar import with_scalars
 KEY = ["split", "item_id"]
 
 
-def text_statistics(df: DataFrame, col: str) -> DataFrame:
-    """Word, character, case, punctuation, digit and stop-word counts and ratios of one text column."""
+def text_statistics(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
+    """Word, character, case, punctuation, digit and stop-word counts and ratios of one text column.
+
+    Output columns are named ``prefix`` + statistic; the text column itself is
+    dropped and every other column of ``df`` is carried through, so several
+    text columns can be summarised in one narrow pass.
+    """
     t = X.text_or_empty(col)
     w = X.words(t)
     stop = X.stop_word_array()
-    base = df.select(*KEY, t.alias("__t"), w.alias("__w"))
+    carried = [c for c in df.columns if c not in (*KEY, col)]
+    base = df.select(*KEY, *carried, t.alias("__t"), w.alias("__w"))
     t, w = F.col("__t"), F.col("__w")
     counts = base.select(
-        *KEY,
-        F.length(t).cast("long").alias("n_chars"),
-        F.size(w).cast("long").alias("n_words"),
-        F.size(F.array_distinct(F.transform(w, F.lower))).cast("long").alias("n_unique_words"),
-        F.size(F.filter(w, lambda x: x.rlike(X.TITLE_WORD))).cast("long").alias("n_title_words"),
-        F.size(F.filter(w, lambda x: x.rlike(X.UPPER) & ~x.rlike(X.LOWER_OR_TITLE))).cast("long").alias("n_upper_words"),
-        F.size(F.filter(w, lambda x: F.array_contains(stop, F.lower(x)))).cast("long").alias("n_stopwords"),
-        X.count_matches(t, X.ASCII_PUNCT).alias("n_punct"),
-        X.count_matches(t, X.UPPER).alias("n_capitals"),
-        X.count_matches(t, r"\p{Nd}").alias("n_digits"))
+        *KEY, *carried,
+        F.length(t).cast("long").alias(f"{prefix}n_chars"),
+        F.size(w).cast("long").alias(f"{prefix}n_words"),
+        F.size(F.array_distinct(F.transform(w, F.lower))).cast("long").alias(f"{prefix}n_unique_words"),
+        F.size(F.filter(w, lambda x: x.rlike(X.TITLE_WORD))).cast("long").alias(f"{prefix}n_title_words"),
+        F.size(F.filter(w, lambda x: x.rlike(X.UPPER) & ~x.rlike(X.LOWER_OR_TITLE))).cast("long")
+        .alias(f"{prefix}n_upper_words"),
+        F.size(F.filter(w, lambda x: F.array_contains(stop, F.lower(x)))).cast("long").alias(f"{prefix}n_stopwords"),
+        X.count_matches(t, X.ASCII_PUNCT).alias(f"{prefix}n_punct"),
+        X.count_matches(t, X.UPPER).alias(f"{prefix}n_capitals"),
+        X.count_matches(t, r"\p{Nd}").alias(f"{prefix}n_digits"))
+    n_chars, n_words = F.col(f"{prefix}n_chars"), F.col(f"{prefix}n_words")
     return counts.withColumns({
-        "chars_per_word": F.col("n_chars") / (F.col("n_words") + 1),
-        "unique_ratio": F.col("n_unique_words") / (F.col("n_words") + 1),
-        "punct_per_char": F.col("n_punct") / (F.col("n_chars") + 1),
-        "digits_per_char": F.col("n_digits") / (F.col("n_chars") + 1),
+        f"{prefix}chars_per_word": n_chars / (n_words + 1),
+        f"{prefix}unique_ratio": F.col(f"{prefix}n_unique_words") / (n_words + 1),
+        f"{prefix}punct_per_char": F.col(f"{prefix}n_punct") / (n_chars + 1),
+        f"{prefix}digits_per_char": F.col(f"{prefix}n_digits") / (n_chars + 1),
     })
 
 
+def listing_text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of title and description side by side, with word density and their length ratio.
+
+    Besides the per-column statistics of ``text_statistics`` (prefixed
+    ``title_`` and ``description_``): stop words and capitals per word and per
+    character, ``<col>_density`` = 10 * words / characters (0 for empty
+    text), and ``title_description_ratio`` = title characters / (description
+    characters + 1).  One narrow pass, no shuffle beyond the listing dedup.
+    """
+    base = listings(spark, data_dir, ["title", "description"])
+    stats = text_statistics(text_statistics(base, "title", "title_"), "description", "description_")
+    extra = {}
+    for p in ("title_", "description_"):
+        n_chars, n_words = F.col(f"{p}n_chars"), F.col(f"{p}n_words")
+        extra[f"{p}stopwords_per_word"] = F.col(f"{p}n_stopwords") / (n_words + 1)
+        extra[f"{p}capitals_per_char"] = F.col(f"{p}n_capitals") / (n_chars + 1)
+        extra[f"{p}density"] = F.when(n_chars > 0, 10.0 * n_words / n_chars).otherwise(F.lit(0.0))
+    extra["title_description_ratio"] = F.col("title_n_chars") / (F.col("description_n_chars") + 1)
+    out = stats.withColumns(extra)
+    ordered = [c for p in ("title_", "description_") for c in out.columns
+               if c.startswith(p) and c != "title_description_ratio"]
+    return out.select(*KEY, *ordered, "title_description_ratio")
+
+
 def text_statistics_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-listing statistics of the description."""
     return text_statistics(listings(spark, data_dir, ["description"]), "description")
@@ -228,8 +260,10 @@ def _bigrams_sql(toks: str) -> str:
     return f"list_concat({toks}, list_transform(range(1, len({toks})), lambda i: {toks}[i] || ' ' || {toks}[i + 1]))"
 
 
-TEXT_STATISTICS_SQL = f"""
-WITH l AS (SELECT split, item_id, coalesce(description, '') t FROM {_L}),
+def _text_statistics_sql(col: str, prefix: str) -> str:
+    """DuckDB statement of ``text_statistics`` for one column of the distinct listings."""
+    return f"""
+WITH l AS (SELECT split, item_id, coalesce({col}, '') t FROM {_L}),
 w AS (SELECT *, regexp_extract_all(t, '{X.WORD_PATTERN}') w FROM l),
 c AS (SELECT split, item_id, length(t)::BIGINT n_chars, len(w)::BIGINT n_words,
   len(list_distinct(list_transform(w, lambda x: lower(x))))::BIGINT n_unique_words,
@@ -239,8 +273,27 @@ c AS (SELECT split, item_id, length(t)::BIGINT n_chars, len(w)::BIGINT n_words,
   len(regexp_extract_all(t, '{X.ASCII_PUNCT}'))::BIGINT n_punct,
   len(regexp_extract_all(t, '{X.UPPER}'))::BIGINT n_capitals,
   len(regexp_extract_all(t, '\\p{{Nd}}'))::BIGINT n_digits FROM w)
-SELECT *, n_chars / (n_words + 1) chars_per_word, n_unique_words / (n_words + 1) unique_ratio,
-  n_punct / (n_chars + 1) punct_per_char, n_digits / (n_chars + 1) digits_per_char FROM c
+SELECT split, item_id, n_chars {prefix}n_chars, n_words {prefix}n_words, n_unique_words {prefix}n_unique_words,
+  n_title_words {prefix}n_title_words, n_upper_words {prefix}n_upper_words, n_stopwords {prefix}n_stopwords,
+  n_punct {prefix}n_punct, n_capitals {prefix}n_capitals, n_digits {prefix}n_digits,
+  n_chars / (n_words + 1) {prefix}chars_per_word, n_unique_words / (n_words + 1) {prefix}unique_ratio,
+  n_punct / (n_chars + 1) {prefix}punct_per_char, n_digits / (n_chars + 1) {prefix}digits_per_char,
+  n_stopwords / (n_words + 1) {prefix}stopwords_per_word, n_capitals / (n_chars + 1) {prefix}capitals_per_char,
+  CASE WHEN n_chars > 0 THEN 10.0 * n_words / n_chars ELSE 0.0 END {prefix}density FROM c
+"""
+
+
+_DESCRIPTION_STATISTICS_SQL = _text_statistics_sql("description", "")
+TEXT_STATISTICS_SQL = f"""
+SELECT split, item_id, n_chars, n_words, n_unique_words, n_title_words, n_upper_words, n_stopwords, n_punct,
+  n_capitals, n_digits, chars_per_word, unique_ratio, punct_per_char, digits_per_char
+FROM ({_DESCRIPTION_STATISTICS_SQL})
+"""
+
+LISTING_TEXT_STATISTICS_SQL = f"""
+SELECT *, t.title_n_chars / (d.description_n_chars + 1) title_description_ratio
+FROM ({_text_statistics_sql("title", "title_")}) t
+JOIN ({_text_statistics_sql("description", "description_")}) d USING (split, item_id)
 """
 
 CLEAN_TITLE_SQL = f"""

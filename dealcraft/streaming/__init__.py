@@ -1,17 +1,6 @@
-"""Incremental use of stored feature tables.
+"""Streaming: intentionally empty.
 
-The feature jobs are batch jobs.  ``attach_stream`` joins a stream of newly
-arriving listings to a stored, keyed feature table (a stream-static join), so
-fresh listings pick up group statistics fitted by a batch job.
+Every input of the pipeline is a finite table (listings, periods, images,
+stored predictions), and every job is a batch job over whole tables, so the
+library defines no streaming sources, watermarks or stateful operators.
 """
-
-from __future__ import annotations
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-
-def attach_stream(listings_stream: DataFrame, feature_table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a streaming listing frame to a static feature table on ``keys``."""
-    return listings_stream.join(feature_table, list(keys), "left")

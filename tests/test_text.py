@@ -7,6 +7,7 @@ from tests.oracle import assert_matches
 
 CASES = [
     (tx.text_statistics_features, tx.TEXT_STATISTICS_SQL),
+    (tx.listing_text_statistics, tx.LISTING_TEXT_STATISTICS_SQL),
     (tx.clean_title_text, tx.CLEAN_TITLE_SQL),
     (tx.normalize_description, tx.NORMALIZE_DESCRIPTION_SQL),
     (tx.unique_word_percent, tx.UNIQUE_WORD_PERCENT_SQL),
