@@ -21,7 +21,7 @@ from dealcraft.plans.text import corpus_counts, description_word_terms, document
 from dealcraft.plans.transforms import _unit_hash, assign_folds, coded_listings
 from dealcraft.sources.predictions import write_submission
 from dealcraft.sources.tables import listings
-from dealcraft.session import cut_lineage
+from dealcraft.session import cut_lineage, scratch_path
 
 KEY = ["split", "item_id"]
 
@@ -104,17 +104,21 @@ def gbm_kfold_training(spark: SparkSession, data_dir: str, k: int = 5, rounds: i
                        out_dir: str | None = None) -> DataFrame:
     """Five-fold boosted trees: out-of-fold predictions for train, fold-mean predictions for test.
 
-    With ``out_dir`` it also writes the per-fold RMSE, per-fold feature
-    importances and the test predictions as a submission file.
+    Also writes, under ``out_dir`` (default: a fresh folder in the shared
+    checkpoint directory), the per-fold RMSE (``fold_rmse``), the per-fold
+    feature importances (``importances``) and the test predictions as a
+    submission file.  The predictions are materialised once, so the reports
+    and the returned frame do not refit or rescore.
     """
     data, preds, models = run_gbm_kfold(spark, data_dir, k, rounds)
-    if out_dir:
-        labelled = preds.join(data.select(*KEY, "label"), KEY)
-        rmse(labelled.where(F.col("fold").isNotNull()), "label", "prediction", ["fold"]) \
-            .write.mode("overwrite").parquet(f"{out_dir}/fold_rmse")
-        importances(models).write.mode("overwrite").parquet(f"{out_dir}/importances")
-        write_submission(preds.where(F.col("split") == "test").select("item_id", F.col("prediction").alias("deal_probability")),
-                         out_dir, "gbm_kfold")
+    preds = cut_lineage(preds)
+    out_dir = out_dir or scratch_path(spark, "gbm-kfold")
+    labelled = preds.join(data.select(*KEY, "label"), KEY)
+    rmse(labelled.where(F.col("fold").isNotNull()), "label", "prediction", ["fold"]) \
+        .write.mode("overwrite").parquet(f"{out_dir}/fold_rmse")
+    importances(models).write.mode("overwrite").parquet(f"{out_dir}/importances")
+    write_submission(preds.where(F.col("split") == "test").select("item_id", F.col("prediction").alias("deal_probability")),
+                     out_dir, "gbm_kfold")
     return preds
 
 
