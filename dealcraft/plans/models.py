@@ -214,7 +214,7 @@ def aggregate_importances(spark: SparkSession, data_dir: str, rounds: int = 30)
         .withColumnRenamed("deal_probability", "label")
     cols = [f"f{i}" for i in range(len(names))]
     table = table.select(*KEY, "label", *[F.col(f"`{n}`").alias(c) for n, c in zip(names, cols)])
-    model = M.gbt(seed=0, rounds=rounds, depth=4).fit(cut_lineage(M.assemble(table, cols)))
+    model = M.gbt(seed=0, rounds=rounds, depth=4, rate=0.05, min_rows=30).fit(cut_lineage(M.assemble(table, cols)))
     return M.tree_importances(model, names)
 
 
