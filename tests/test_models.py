@@ -107,3 +107,22 @@ def test_assembly_one_row_per_listing(spark, sf_tiny):
     bounds = table.agg(F.min("weekday").alias("lo"), F.max("weekday").alias("hi")).first()
     assert bounds.lo == 0.0 and bounds.hi == 1.0
     assert {"avg_days_up_user", "n_words", "image_width", "log_price", "category_code"} <= set(table.columns)
+
+
+def test_gbm_kfold_training_rows_and_reports(spark, sf_tiny):
+    import os
+    import tempfile
+
+    from dealcraft.plans import models
+
+    out_dir = tempfile.mkdtemp(prefix="kfold-")
+    preds = models.gbm_kfold_training(spark, sf_tiny, rounds=5, out_dir=out_dir)
+    ads = spark.read.parquet(f"{sf_tiny}/ads.parquet").where(F.col("split").isin("train", "test"))
+    assert preds.count() == ads.select("split", "item_id").distinct().count()
+    assert preds.where((F.col("split") == "test") & F.col("fold").isNotNull()).count() == 0
+    assert preds.where((F.col("split") == "train") & F.col("fold").isNull()).count() == 0
+    bounds = preds.agg(F.min("prediction").alias("lo"), F.max("prediction").alias("hi")).first()
+    assert 0.0 <= bounds.lo <= bounds.hi <= 1.0
+    written = set(os.listdir(out_dir))
+    assert {"fold_rmse", "importances"} <= written and any(n.startswith("gbm_kfold_") for n in written)
+    assert spark.read.parquet(f"{out_dir}/fold_rmse").count() == 5
