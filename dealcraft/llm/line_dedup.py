@@ -55,9 +55,8 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
     fraction = min(1.0, SAMPLED_LINES / max(n_lines, 1))
     sampled = lines if fraction == 1.0 else lines.sample(fraction, seed=1)
     # At most HOT_SHARE hashes can each hold a share of 1 / HOT_SHARE of the sample.
-    hot = (sampled.groupBy(*key).count().where(F.col("count") >= max(n_lines * fraction / HOT_SHARE, 2))
-           .orderBy(F.desc("count"), *key).limit(2 * HOT_SHARE).select(*key))
-    hot = hot.sparkSession.createDataFrame(hot.collect(), hot.schema)
+    hot = stored(sampled.groupBy(*key).count().where(F.col("count") >= max(n_lines * fraction / HOT_SHARE, 2))
+                 .orderBy(F.desc("count"), *key).limit(2 * HOT_SHARE).select(*key), "common-lines")
     hot_first = lines.join(F.broadcast(hot), key).groupBy(*key).agg(F.min("_doc").alias("first_doc"))
     common = lines.join(F.broadcast(hot_first), key)
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
