@@ -135,7 +135,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 n_words, doc = np.diff(tokens.at), tokens.doc
                 alone = np.log(word.value.counts[numbers] / max(word.value.total, 1)) + np.log(BACKOFF)
                 alone[tokens.at[:-1][n_words > 0]] -= np.log(BACKOFF)  # no pair to back off from
-                score = np.bincount(doc, weights=alone, minlength=block.size)
+                score = np.bincount(doc, weights=alone, minlength=block.size).astype(float)
                 order = np.lexsort((keys, doc[first]))
                 keys, owner = keys[order], doc[first][order]
                 new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])[:len(keys)])

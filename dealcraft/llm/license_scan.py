@@ -8,7 +8,6 @@ of the notice's words that are matched decides.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
@@ -79,35 +78,33 @@ def scan_licenses(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOT
     counts, then the best covered, then the first listed.  Null texts hold none; repeated
     rows repeat their results; further columns are ignored.
     """
-    wordings = [h.tolist() for h in _hashes(pa.array([re.sub(r"\s+", " ", text) for _, text in notices]))]
-    triples: dict[int, set[int]] = {}
+    wordings = [h.tolist() for h in _hashes(pa.array([text for _, text in notices], pa.string()))]
+    triples: dict[int, list[tuple[int, int]]] = {}  # notice and place of each triple that is once in it
     for k, words in enumerate(wordings):
         grams, _ = spans.ngrams(np.array(words, dtype=spans.U64), np.array([0, len(words)]), SEED_WORDS)
-        for gram in grams.tolist():
-            triples.setdefault(gram, set()).add(k)
+        once = ~spans.repeated(grams)
+        for j in np.flatnonzero(once).tolist():
+            triples.setdefault(int(grams[j]), []).append((k, j))
     known = np.array(sorted(triples), dtype=spans.U64)
 
     def best(hashes: list[int], hits: list[tuple[int, int]]) -> list[tuple[int, int, float, int]]:
         """First and last word, coverage and number of the notices in one text."""
         found = []
-        for k, notice in enumerate(wordings):
-            places = [p for p, gram in hits if k in triples[gram]]
-            while places:
-                # Places within a notice's length belong to one copy; another copy starts its first triple anew.
-                low, high = places[0], places[0]
-                taken = {}
-                rest = []
-                for n, p in enumerate(places):
-                    if p > high + len(notice) or hashes[p] in taken and hashes[p] == hashes[low]:
-                        rest = places[n:]
-                        break
-                    taken[hashes[p]], high = p, p
-                first = max(low - len(notice) // 4, found[-1][1] + 1 if found and found[-1][3] == k else 0)
-                stop = min(high + SEED_WORDS + len(notice) // 4, rest[0] if rest else len(hashes))
-                matches = patience_matches(hashes[first:stop], notice)
+        starts: dict[int, list[int]] = {}  # where a notice would begin, by each triple seen
+        for p, gram in hits:
+            for k, j in triples[gram]:
+                starts.setdefault(k, []).append(p - j)
+        for k, begins in starts.items():
+            notice, copies = wordings[k], [[min(begins), min(begins)]]
+            for begin in sorted(begins):
+                if begin > copies[-1][0] + len(notice) // 2:
+                    copies.append([begin, begin])
+                copies[-1][1] = begin
+            for low, high in copies:
+                first = max(low - len(notice) // 4, 0)
+                matches = patience_matches(hashes[first:high + len(notice) + len(notice) // 4], notice)
                 if len(matches) >= min_coverage * len(notice):
                     found.append((first + matches[0][0], first + matches[-1][0], len(matches) / len(notice), k))
-                places = rest
         found.sort(key=lambda f: (-round(f[2] * len(wordings[f[3]])), -f[2], f[3]))
         kept: list[tuple[int, int, float, int]] = []
         for f in found:

@@ -195,7 +195,11 @@ def _loose_forms(kind: str, value: str) -> list[str]:
     """Other ways in which people write a found value."""
     if kind == "email":
         name, host = value.split("@", 1)
-        return [f"{name} at {host.replace('.', ' dot ')}", f"{name} (at) {host}", f"{name}[at]{host}"]
+        letters = "".join(c for c in name if c.isalpha()) or "name"
+        plain = "".join(c for c in host if not c.isdigit())
+        short = plain.split(".", 1)[1] if plain.count(".") > 1 else plain
+        return [f"{name} at {host.replace('.', ' dot ')}", f"{name} (at) {host}", f"{name}[at]{host}",
+                f"{letters} at {plain.replace('.', ' dot ')}", f"{letters} at {short.replace('.', ' dot ')}"]
     if kind == "phone":
         return [value[1:], "00" + value[1:], re.sub(r"[ ()-]+", ".", value[1:]).strip(".")]
     return []
