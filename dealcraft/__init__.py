@@ -11,7 +11,6 @@ sources    reading and writing tables (listings, periods, images, vectors, predi
 functions  column expressions (text statistics, dates, numeric transforms)
 operators  reusable DataFrame operators (group statistics, lattices, TF-IDF, models, blends)
 plans      the named jobs, each a function of ``(spark, data_dir)``
-streaming  empty: every input is a finite table and every job a batch job
 """
 
 __version__ = "0.1.0"

@@ -22,8 +22,11 @@ INDEX_SEPARATORS = f"[{WHITE_SPACE_CLASS}!-&(-/:-@\\[-`{{-~]+"
 TOKEN_CHARS = r"[\p{L}\p{Nd}_]"
 UPPER = r"\p{Lu}"
 LOWER_OR_TITLE = r"[\p{Ll}\p{Lt}]"
-# A word in title case: every run of cased letters starts upper (or title) case and continues lower case.
-TITLE_WORD = r"^[^\p{Lu}\p{Ll}\p{Lt}]*(?:[\p{Lu}\p{Lt}]\p{Ll}*(?:[^\p{Lu}\p{Ll}\p{Lt}]+|$))+$"
+# A word in title case has a capital, no run of cased letters that starts in lower case, and no capital
+# right after a cased letter.  None of the patterns repeats a group, so words of any length are safe.
+CAPITAL = r"[\p{Lu}\p{Lt}]"
+LOWER_START = r"(?:^|[^\p{Lu}\p{Ll}\p{Lt}])\p{Ll}"
+LATE_CAPITAL = r"[\p{Lu}\p{Ll}\p{Lt}][\p{Lu}\p{Lt}]"
 
 # Symbols deleted from titles before cleaning white space.
 TITLE_SYMBOLS = "!@#$_“”¨«»®´·º½¾¿¡§£₤‘’"
@@ -53,6 +56,11 @@ def words(c: Column) -> Column:
     return F.regexp_extract_all(c, F.lit(WORD_PATTERN), F.lit(0))
 
 
+def is_title_word(word: Column) -> Column:
+    """Whether each run of cased letters in ``word`` starts with a capital and goes on in lower case."""
+    return word.rlike(CAPITAL) & ~word.rlike(LOWER_START) & ~word.rlike(LATE_CAPITAL)
+
+
 def count_matches(c: Column, pattern: str) -> Column:
     return F.regexp_count(c, F.lit(pattern)).cast("long")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealcraft.operators import blend as B
 from dealcraft.operators.scaling import clip
+from dealcraft.session import output_path
 from dealcraft.sources.predictions import long_predictions, write_submission
 from dealcraft.sources.tables import read_table
 
@@ -21,7 +22,7 @@ def _long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored predictions as distinct (model, item_id, prediction) rows."""
-    return _long(spark, data_dir)
+    return _long(spark, data_dir).distinct()
 
 
 def blend_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,29 +57,28 @@ def model_diversity(spark: SparkSession, data_dir: str, anchor: str = "gbm_dense
 
 
 def final_blend(spark: SparkSession, data_dir: str, group_a=FINAL_GROUP_A, weight_a: float = 0.9,
-                out_dir: str | None = None) -> DataFrame:
-    """0.9 * mean(group A) + 0.1 * mean(the other models) over items with exactly one value per model.
+                out_dir: str | None = None, group_b=None) -> DataFrame:
+    """0.9 * mean(group A) + 0.1 * mean(group B) over items with exactly one value per model.
 
-    With ``out_dir`` the blend is also written as a submission file.
+    Group B defaults to all models outside group A.  The blend is also written as a submission
+    file, to ``out_dir`` or the session's output folder.
     """
-    values = B.per_model_values(_long(spark, data_dir))
-    single = values.where(F.col("n_values") == 1)
+    values = B.per_model_values(_long(spark, data_dir), None if group_b is None else [*group_a, *group_b])
+    single = values.where(F.col("n_values") <= 1)
     # An item with two different values from one model is dropped entirely.
     multi = values.where(F.col("n_values") > 1).select("item_id").distinct()
     kept = B.complete_items(single.join(multi, "item_id", "left_anti"))
     out = B.blend_groups(kept, group_a, weight_a)
-    if out_dir:
-        write_submission(out, out_dir, "final_blend")
+    write_submission(out, out_dir or output_path(spark, "final_blend"), "final_blend")
     return out
 
 
 def submission_write(spark: SparkSession, data_dir: str, model: str = "gbm_dense_fold5",
                      out_dir: str | None = None) -> DataFrame:
-    """One model's predictions per item (mean of distinct values), clipped; written as a gzip CSV when ``out_dir`` is set."""
-    values = B.per_model_values(_long(spark, data_dir), [model])
+    """One model's mean prediction per item, clipped; also written as a gzip CSV to ``out_dir`` or the session's output folder."""
+    values = B.per_model_values(_long(spark, data_dir), [model]).where(F.col("value").isNotNull())
     out = values.select("item_id", clip(F.col("value"), 0.0, 1.0).alias("deal_probability"))
-    if out_dir:
-        write_submission(out, out_dir, model)
+    write_submission(out, out_dir or output_path(spark, "submissions"), model)
     return out
 
 
@@ -86,7 +86,7 @@ _MODEL_SQL = ("CASE WHEN regexp_matches(source_file, '_\\d{4}_\\d{4}\\.csv(\\.gz
               "THEN regexp_replace(source_file, '_\\d{4}_\\d{4}\\.csv(\\.gz)?$', '') "
               "ELSE regexp_replace(source_file, '\\.csv(\\.gz)?$', '') END")
 _LONG_CTE = f"""
-lp AS (SELECT DISTINCT {_MODEL_SQL} model, item_id, deal_probability prediction FROM (SELECT DISTINCT * FROM model_predictions)),
+lp AS (SELECT {_MODEL_SQL} model, item_id, deal_probability prediction FROM (SELECT DISTINCT * FROM model_predictions)),
 pv AS (SELECT item_id, model, avg(prediction) value, count(*) n_values FROM lp WHERE prediction IS NOT NULL GROUP BY ALL)
 """
 
@@ -104,7 +104,7 @@ def _clip(e, lo, hi):
     return f"CASE WHEN {e} IS NULL THEN NULL WHEN {e} < {lo} THEN {lo} WHEN {e} > {hi} THEN {hi} ELSE {e} END"
 
 
-PREDICTION_LOAD_SQL = f"WITH {_LONG_CTE} SELECT model, item_id, prediction FROM lp"
+PREDICTION_LOAD_SQL = f"WITH {_LONG_CTE} SELECT DISTINCT model, item_id, prediction FROM lp"
 BLEND_MEAN_SQL = f"WITH {_LONG_CTE}, {_complete(None)} SELECT item_id, {_clip('avg(value)', 0.0, 1.0)} deal_probability FROM cv GROUP BY item_id"
 BLEND_GEOMETRIC_SQL = f"WITH {_LONG_CTE}, {_complete(None)} SELECT item_id, exp(avg(ln({_clip('value', 1e-7, 1.0)}))) deal_probability FROM cv GROUP BY item_id"
 

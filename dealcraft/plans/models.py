@@ -19,9 +19,10 @@ from dealcraft.plans.selection import count_lattice_features
 from dealcraft.plans.sequences import EXPORT_CODE_COLUMNS, SEQUENCE_LENGTH, token_sequence_export
 from dealcraft.plans.text import corpus_counts, description_word_terms, document_terms, tfidf_weights, top_terms
 from dealcraft.plans.transforms import _unit_hash, assign_folds, coded_listings
+from dealcraft.sources.blocks import load_artifact, save_artifact
 from dealcraft.sources.predictions import write_submission
 from dealcraft.sources.tables import listings
-from dealcraft.session import cut_lineage, scratch_path
+from dealcraft.session import cut_lineage, output_path, scratch_path
 
 KEY = ["split", "item_id"]
 
@@ -150,22 +151,28 @@ def gbm_seed_ensemble(spark: SparkSession, data_dir: str, seeds=(0, 1, 2, 3, 4),
         F.exp(F.avg(F.log(clip(F.col("prediction"), 1e-7, 1.0)))).alias("geo_prediction"))
 
 
-def gbm_early_stopping(spark: SparkSession, data_dir: str, k: int = 5, max_rounds: int = 100,
-                       patience: int = 50, factor: float = 1.1) -> DataFrame:
+def gbm_early_stopping(spark: SparkSession, data_dir: str, k: int = 5, first_rounds: int = 75,
+                       patience: int = 50, factor: float = 1.1, rate: float = 0.3) -> DataFrame:
     """Best round per fold by validation RMSE (patience ``patience``), then a refit on all train with ``factor`` x the mean.
 
+    A fit that is still improving within its last ``patience`` rounds is repeated with twice as many.
     One row per fold (stage 'fold') and one for the refit (stage 'refit', RMSE on train).
     """
     data = gbm_table(spark, data_dir, k)
     train = data.where((F.col("split") == "train") & F.col("label").isNotNull())
     rows = []
     for f in range(k):
-        model = M.gbt(seed=f, rounds=max_rounds).fit(train.where(F.col("fold") != f))
-        losses = [math.sqrt(v) for v in model.evaluateEachIteration(train.where(F.col("fold") == f), "squared")]
-        best, loss = M.best_round(losses, patience)
+        rounds = first_rounds
+        while True:
+            model = M.gbt(seed=f, rounds=rounds, rate=rate).fit(train.where(F.col("fold") != f))
+            losses = [math.sqrt(v) for v in model.evaluateEachIteration(train.where(F.col("fold") == f), "squared")]
+            best, loss = M.best_round(losses, patience)
+            if len(losses) - best >= patience:
+                break
+            rounds *= 2
         rows.append(("fold", f, best, loss))
     refit_rounds = math.ceil(factor * sum(r[2] for r in rows) / len(rows))
-    refit = M.gbt(seed=k, rounds=refit_rounds).fit(train)
+    refit = M.gbt(seed=k, rounds=refit_rounds, rate=rate).fit(train)
     train_rmse = rmse(refit.transform(train), "label", "prediction").first()["rmse"]
     rows.append(("refit", None, refit_rounds, train_rmse))
     return spark.createDataFrame(rows, "stage string, fold int, rounds int, rmse double")
@@ -214,7 +221,7 @@ def aggregate_importances(spark: SparkSession, data_dir: str, rounds: int = 30)
         .withColumnRenamed("deal_probability", "label")
     cols = [f"f{i}" for i in range(len(names))]
     table = table.select(*KEY, "label", *[F.col(f"`{n}`").alias(c) for n, c in zip(names, cols)])
-    model = M.gbt(seed=0, rounds=rounds, depth=4, rate=0.05, min_rows=30).fit(cut_lineage(M.assemble(table, cols)))
+    model = M.gbt(seed=0, rounds=rounds, depth=4, rate=0.05, min_share=0.005).fit(cut_lineage(M.assemble(table, cols)))
     return M.tree_importances(model, names)
 
 
@@ -230,8 +237,8 @@ def golden_feature_search(spark: SparkSession, data_dir: str, k: int = 20, out_p
     ranked = M.top_k_union(aggregate_importances(spark, data_dir), k, ["gain", "split_count"]).where("kept")
     specs = ranked.select(F.split("feature", "-").alias("keys"), F.lit(None).cast("string").alias("target"),
                           F.lit("count").alias("stat"), "gain", "split_count")
-    if out_path:
-        specs.write.mode("overwrite").parquet(out_path)
-    return specs
+    out_path = out_path or output_path(spark, "golden_specifications")
+    save_artifact(specs, out_path)
+    return load_artifact(spark, out_path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealcraft.functions import text as X
 from dealcraft.operators.ranking import row_number_by_range
 from dealcraft.operators.scaling import apply_label_codes, fit_label_codes
+from dealcraft.session import output_path
 from dealcraft.sources.tables import fill_missing, listings, read_table
 from dealcraft.sources.vectors import parse_word_vectors
 
@@ -34,9 +35,9 @@ def fit_word_index(docs: DataFrame) -> DataFrame:
     return ranked.select("word", F.col("word_id").cast("int"), "n")
 
 
-def word_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word index over title and description of all listings."""
-    return fit_word_index(text_listings(spark, data_dir))
+def word_index_fit(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Word index over title and description of all listings, stored for later jobs."""
+    return store_word_index(fit_word_index(text_listings(spark, data_dir)), out_path or output_path(spark, "word_index"))
 
 
 def store_word_index(index: DataFrame, path: str) -> DataFrame:
@@ -109,17 +110,21 @@ def embedding_matrix_build(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_CODE_COLUMNS = ["region", "city", "parent_category_name", "category_name", "user_type"]
 
 
-def token_sequence_export(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Per listing: 100 padded word ids, category codes and label, ready for sequence-model training."""
+def token_sequence_export(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH,
+                          out_path: str | None = None) -> DataFrame:
+    """Per listing: 100 padded word ids, category codes and label, stored in shards for sequence-model training."""
     docs = text_listings(spark, data_dir, (*EXPORT_CODE_COLUMNS, "deal_probability"))
     filled = docs.withColumns({c: fill_missing(c) for c in EXPORT_CODE_COLUMNS})
     codes = fit_label_codes(filled, EXPORT_CODE_COLUMNS)
     coded = apply_label_codes(filled, codes, {c: f"__c_{c}" for c in EXPORT_CODE_COLUMNS})
     seqs = to_sequences(docs, fit_word_index(docs))
-    return coded.join(seqs, KEY).select(
+    export = coded.join(seqs, KEY).select(
         *KEY, pad_right(F.col("ids"), length).alias("tokens"),
         F.array(*[F.col(f"__c_{c}") for c in EXPORT_CODE_COLUMNS]).alias("codes"),
         F.col("deal_probability").alias("label"))
+    out_path = out_path or output_path(spark, "token_export")
+    write_token_export(export, out_path)
+    return spark.read.parquet(out_path)
 
 
 def write_token_export(export: DataFrame, path: str, shards: int = 64) -> None:

@@ -36,7 +36,7 @@ def text_statistics(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
         F.length(t).cast("long").alias(f"{prefix}n_chars"),
         F.size(w).cast("long").alias(f"{prefix}n_words"),
         F.size(F.array_distinct(F.transform(w, F.lower))).cast("long").alias(f"{prefix}n_unique_words"),
-        F.size(F.filter(w, lambda x: x.rlike(X.TITLE_WORD))).cast("long").alias(f"{prefix}n_title_words"),
+        F.size(F.filter(w, X.is_title_word)).cast("long").alias(f"{prefix}n_title_words"),
         F.size(F.filter(w, lambda x: x.rlike(X.UPPER) & ~x.rlike(X.LOWER_OR_TITLE))).cast("long")
         .alias(f"{prefix}n_upper_words"),
         F.size(F.filter(w, lambda x: F.array_contains(stop, F.lower(x)))).cast("long").alias(f"{prefix}n_stopwords"),
@@ -267,7 +267,8 @@ WITH l AS (SELECT split, item_id, coalesce({col}, '') t FROM {_L}),
 w AS (SELECT *, regexp_extract_all(t, '{X.WORD_PATTERN}') w FROM l),
 c AS (SELECT split, item_id, length(t)::BIGINT n_chars, len(w)::BIGINT n_words,
   len(list_distinct(list_transform(w, lambda x: lower(x))))::BIGINT n_unique_words,
-  len(list_filter(w, lambda x: regexp_matches(x, '{X.TITLE_WORD}')))::BIGINT n_title_words,
+  len(list_filter(w, lambda x: regexp_matches(x, '{X.CAPITAL}') AND NOT regexp_matches(x, '{X.LOWER_START}')
+    AND NOT regexp_matches(x, '{X.LATE_CAPITAL}')))::BIGINT n_title_words,
   len(list_filter(w, lambda x: regexp_matches(x, '{X.UPPER}') AND NOT regexp_matches(x, '{X.LOWER_OR_TITLE}')))::BIGINT n_upper_words,
   len(list_filter(w, lambda x: list_contains({_STOP_LIST}, lower(x))))::BIGINT n_stopwords,
   len(regexp_extract_all(t, '{X.ASCII_PUNCT}'))::BIGINT n_punct,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from dealcraft.operators import scaling as S
 from dealcraft.operators.grouping import fill_by_group_mean
 from dealcraft.operators.ranking import row_number_by_range
+from dealcraft.session import output_path
+from dealcraft.sources.blocks import write_block
 from dealcraft.sources.tables import SPLIT_PRIORITY, fill_missing, listings, param_123, read_table
 
 KEY = ["split", "item_id"]
@@ -122,18 +124,15 @@ def fold_assignment(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 NARROWED_COLUMNS = ["price", "item_seq_number", "image_top_1", "deal_probability"]
 
 
-def schema_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range of each numeric listing column and the narrowest type holding it."""
-    ads = read_table(spark, data_dir, "ads")
-    return S.narrowing_report(ads, NARROWED_COLUMNS)
-
+def schema_narrowing(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Range of each numeric listing column and the narrowest type holding it.
 
-def write_narrowed_listings(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the listing table with each numeric column cast to its narrow type, partitioned by split."""
-    report = schema_narrowing(spark, data_dir).collect()  # one row per column
-    narrowed = S.apply_narrowing(read_table(spark, data_dir, "ads"), report)
-    narrowed.write.mode("overwrite").partitionBy("split").parquet(out_path)
-    return spark.read.parquet(out_path)
+    The listings are stored with these types, partitioned by split, in ``out_path`` or the session's output folder.
+    """
+    ads = read_table(spark, data_dir, "ads")
+    report = S.narrowing_report(ads, NARROWED_COLUMNS)
+    write_block(S.apply_narrowing(ads, report.collect()), out_path or output_path(spark, "narrowed_listings"))
+    return report
 
 
 def seller_occurrence_number(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def output_path(spark: SparkSession, job: str) -> str:
+    """The folder of a job's stored table when the caller names none: one per session and job."""
+    return f"{checkpoint_dir(spark)}/{job}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for an intermediate table."""
     base = checkpoint_dir(spark)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealcraft.session import scratch_path
+from dealcraft.session import output_path
 from dealcraft.sources.tables import SPLITS, read_table
 
 INGEST_COLUMNS = ["split", "item_id", "user_id", "region", "city", "parent_category_name", "category_name",
@@ -46,7 +46,7 @@ def ingest_listings(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def listing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the raw listing table; without ``out_dir`` the tables go under the shared checkpoint folder."""
-    target = out_dir or scratch_path(spark, "listing_ingest")
+    target = out_dir or output_path(spark, "listing_ingest")
     return ingest_listings(read_table(spark, data_dir, "ads"), target)
 
 

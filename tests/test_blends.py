@@ -1,12 +1,12 @@
 import gzip
-import glob
 import os
+import re
 
 import pytest
 
 from dealcraft.operators import blend as B
 from dealcraft.plans import blends as bl
-from dealcraft.sources.predictions import write_submission
+from dealcraft.sources.predictions import long_predictions, read_prediction_files, write_submission
 from tests.oracle import assert_matches
 
 CASES = [
@@ -39,9 +39,16 @@ def test_blend_worked_case(spark):
 def test_submission_file_format(spark, tmp_path):
     preds = spark.createDataFrame([("a", 0.5), ("b", 1.0 / 3)], "item_id string, deal_probability double")
     path = write_submission(preds, str(tmp_path), "m")
-    assert os.path.basename(path).startswith("m_")
-    parts = glob.glob(os.path.join(path, "part-*.csv.gz"))
-    assert len(parts) == 1
-    lines = gzip.open(parts[0], "rt").read().splitlines()
+    assert re.fullmatch(r"m_\d{4}_\d{4}\.csv\.gz", os.path.basename(path))
+    assert write_submission(preds, str(tmp_path), "m") != path
+    back = long_predictions(read_prediction_files(spark, [path]))
+    assert sorted(map(tuple, back.collect())) == [("m", "a", 0.5), ("m", "b", 0.333333333)]
+    lines = gzip.open(path, "rt").read().splitlines()
     assert lines[0] == "item_id,deal_probability"
     assert sorted(lines[1:]) == ["a,0.500000000", "b,0.333333333"]
+
+
+def test_blends_need_a_value_from_every_model(spark):
+    long = spark.createDataFrame([("x", "m1", 0.2), ("x", "m2", None), ("y", "m1", 0.4)],
+                                 "item_id string, model string, prediction double")
+    assert B.complete_items(B.per_model_values(long)).collect() == []
