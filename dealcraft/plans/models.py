@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +15,15 @@ from dealcraft.operators.blend import rmse
 from dealcraft.operators.grouping import fill_by_group_mean
 from dealcraft.operators.ranking import dense_codes
 from dealcraft.operators.scaling import clip
-from dealcraft.plans.lattices import LATTICE_KEYS
-from dealcraft.plans.selection import count_lattice_features
+from dealcraft.operators.specs import Spec
+from dealcraft.plans.lattices import DISTINCT_KEYS, LATTICE_KEYS, lattice_listings
 from dealcraft.plans.sequences import EXPORT_CODE_COLUMNS, SEQUENCE_LENGTH, token_sequence_export
 from dealcraft.plans.text import corpus_counts, description_word_terms, document_terms, tfidf_weights, top_terms
 from dealcraft.plans.transforms import _unit_hash, assign_folds, coded_listings
 from dealcraft.sources.blocks import load_artifact, save_artifact
 from dealcraft.sources.predictions import write_submission
 from dealcraft.sources.tables import listings
+from dealcraft.sources.weights import stored_weights
 from dealcraft.session import cut_lineage, output_path, scratch_path
 
 KEY = ["split", "item_id"]
@@ -195,50 +197,87 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, k: int = 5, roun
 
 # ---------------------------------------------------------------- neural network scoring
 
+NETWORK_CATEGORIES = ("region", "parent_category_name", "category_name", "user_type")
+
+
 def nn_batch_scoring(spark: SparkSession, data_dir: str, make_model=None, batch_size: int = 1024) -> DataFrame:
-    """Score every exported listing (100 word ids and category codes) with a caller's network, clipped to [0, 1].
+    """Score every listing with a trained network, clipped to [0, 1].
 
-    ``make_model`` returns a function of (tokens, codes) NumPy batches; the
-    default is a seeded stand-in network.
+    By default this is the stored listing network, which takes ln(1 + price), the
+    listing's categories and the words of its title.  A caller's own network gets the
+    exported rows instead: ``make_model`` returns a function of (tokens, codes) NumPy
+    batches, 100 word ids and the category codes of each listing.
     """
+    if make_model is None:
+        network = M.NamedInputNetwork(stored_weights(spark, data_dir, "listing_net")["listing_net"])
+        words = F.transform(F.array_distinct(X.index_words(X.text_or_empty("title"))), lambda w: F.concat(F.lit("word="), w))
+        categories = F.array_compact(F.array(*[F.concat(F.lit(f"{c}="), F.col(c)) for c in NETWORK_CATEGORIES]))
+        rows = listings(spark, data_dir, [*NETWORK_CATEGORIES, "title", "price"]).select(
+            *KEY, F.coalesce(F.log1p("price"), F.lit(0.0)).alias("log_price"), F.concat(categories, words).alias("present"))
+        score = M.score_named_inputs(network, ["log_price"], "present")
+        return rows.select(*KEY, clip(score, 0.0, 1.0).alias("prediction"))
     export = token_sequence_export(spark, data_dir)
-    n_codes = len(EXPORT_CODE_COLUMNS)
-    factory = make_model or (lambda: M.SeededSequenceNetwork(seed=0, n_codes=n_codes))
-    scored = M.score_batches(export, factory, ["tokens", "codes"], [[SEQUENCE_LENGTH], [n_codes]],
+    scored = M.score_batches(export, make_model, ["tokens", "codes"], [[SEQUENCE_LENGTH], [len(EXPORT_CODE_COLUMNS)]],
                              batch_size=batch_size)
     return scored.select(*KEY, "prediction")
 
 
 # ---------------------------------------------------------------- aggregate feature search
 
-def aggregate_importances(spark: SparkSession, data_dir: str, rounds: int = 30) -> DataFrame:
-    """(feature, split_count, gain) of the 162 count-lattice features in boosted trees fitted on train."""
-    feats = count_lattice_features(spark, data_dir).where(F.col("split") == "train")
-    names = sorted(L.key_set_name(s) for s in L.key_sets(LATTICE_KEYS))
-    wide = feats.groupBy(*KEY).pivot("feature", names).agg(F.first("value"))
-    labels = listings(spark, data_dir, ["deal_probability"]).where(F.col("split") == "train")
-    table = wide.join(labels, KEY).where(F.col("deal_probability").isNotNull()) \
-        .withColumnRenamed("deal_probability", "label")
-    cols = [f"f{i}" for i in range(len(names))]
-    table = table.select(*KEY, "label", *[F.col(f"`{n}`").alias(c) for n, c in zip(names, cols)])
-    model = M.gbt(seed=0, rounds=rounds, depth=4, rate=0.05, min_share=0.005).fit(cut_lineage(M.assemble(table, cols)))
-    return M.tree_importances(model, names)
+LATTICE_STATS = ("count", "mean", "median", "var")
+
+
+def lattice_specifications() -> list[Spec]:
+    """Every aggregate of the price, count and distinct lattices, in the order of ``lattice_vectors``."""
+    stats = [Spec(s, None if stat == "count" else "price", stat)
+             for s in sorted(L.key_sets(LATTICE_KEYS), key=L.key_set_name) for stat in LATTICE_STATS]
+    pairs = [(s, t) for s in L.key_sets(DISTINCT_KEYS) for t in DISTINCT_KEYS if t not in s]
+    return stats + [Spec(s, t, "nunique") for s, t in sorted(pairs, key=lambda p: (L.key_set_name(p[0]), p[1]))]
+
 
+def lattice_vectors(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(split, item_id, features): all lattice aggregates over ``rows`` for the ``wanted`` ones of them."""
+    sets = L.key_sets(LATTICE_KEYS)
+    table = L.statistics_table(rows, LATTICE_KEYS, "price", sets)
+    values = F.array(*[F.col(c).cast("double") for c in ("__n", "mean", "median", "var")])
+    stats = L.attach_lattice(wanted, KEY, LATTICE_KEYS, sets, table).groupBy(*KEY) \
+        .agg(F.array_sort(F.collect_list(F.struct("key_set", values.alias("x")))).alias("stats"))
+    distinct = L.distinct_lattice(rows, KEY, DISTINCT_KEYS, attach_to=wanted).groupBy(*KEY) \
+        .agg(F.array_sort(F.collect_list(F.struct("key_set", "target", F.col("n_distinct").cast("double").alias("x")))).alias("distinct"))
+    features = F.concat(F.flatten(F.transform("stats", lambda s: s["x"])), F.transform("distinct", lambda d: d["x"]))
+    # Trees split a missing statistic off as a value of its own.
+    filled = F.transform(features, lambda x: F.coalesce(x, F.lit(-999.0)))
+    return stats.join(distinct, KEY).select(*KEY, array_to_vector(filled).alias("features"))
 
-def importance_feature_selection(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+
+def aggregate_importances(spark: SparkSession, data_dir: str, rounds: int = 30) -> DataFrame:
+    """(feature, keys, target, stat, split_count, gain) of every lattice aggregate in boosted trees fitted on train.
+
+    The aggregates are those that ``golden_aggregate_features`` can replay: group sizes, mean,
+    median and variance of the filled price, and distinct values of the other keys.
+    """
+    rows = fill_by_group_mean(lattice_listings(spark, data_dir, ("price", "deal_probability")), "price", ["split"])
+    train = rows.where((F.col("split") == "train") & F.col("deal_probability").isNotNull())
+    table = train.select(*KEY, F.col("deal_probability").alias("label")).join(lattice_vectors(rows, train), KEY)
+    specs = lattice_specifications()
+    names = [s.name(LATTICE_KEYS) for s in specs]
+    model = M.gbt(seed=0, rounds=rounds, depth=4, rate=0.05, min_share=0.005).fit(cut_lineage(table))
+    meaning = spark.createDataFrame([(n, list(s.keys), s.target, s.stat) for n, s in zip(names, specs)],
+                                    "feature string, keys array<string>, target string, stat string")
+    return meaning.join(M.tree_importances(model, names), "feature")
+
+
+def importance_feature_selection(spark: SparkSession, data_dir: str, k: int = 20, rounds: int = 30) -> DataFrame:
     """Aggregate features ranked by gain and by split count; kept when in the top ``k`` of either."""
-    ranked = M.top_k_union(aggregate_importances(spark, data_dir), k, ["gain", "split_count"])
+    ranked = M.top_k_union(aggregate_importances(spark, data_dir, rounds), k, ["gain", "split_count"])
     return ranked.select("feature", "gain", "split_count", F.col("gain_rank").cast("int"),
                          F.col("split_count_rank").cast("int"), "kept")
 
 
-def golden_feature_search(spark: SparkSession, data_dir: str, k: int = 20, out_path: str | None = None) -> DataFrame:
+def golden_feature_search(spark: SparkSession, data_dir: str, k: int = 20, out_path: str | None = None,
+                          rounds: int = 30) -> DataFrame:
     """The aggregate specifications worth replaying: the top ``k`` by gain or split count, as (keys, target, stat)."""
-    ranked = M.top_k_union(aggregate_importances(spark, data_dir), k, ["gain", "split_count"]).where("kept")
-    specs = ranked.select(F.split("feature", "-").alias("keys"), F.lit(None).cast("string").alias("target"),
-                          F.lit("count").alias("stat"), "gain", "split_count")
+    ranked = M.top_k_union(aggregate_importances(spark, data_dir, rounds), k, ["gain", "split_count"]).where("kept")
     out_path = out_path or output_path(spark, "golden_specifications")
-    save_artifact(specs, out_path)
+    save_artifact(ranked.select("keys", "target", "stat", "gain", "split_count"), out_path)
     return load_artifact(spark, out_path)
-
-
