@@ -29,6 +29,14 @@ def test_ridge_matches_closed_form(spark):
     assert math.isclose(model.intercept, b, abs_tol=1e-6)
 
 
+def test_sparse_rows_keep_every_entry(spark):
+    docs = spark.createDataFrame([("a",), ("b",), ("c",)], "doc string")
+    long = spark.createDataFrame([("a", 7, 0.1), ("a", 2, 1e-17), ("c", 0, -12345678.875), ("c", 9, 1 / 3)], "doc string, i int, x double")
+    got = {r.doc: r.features for r in M.sparse_rows(docs, long, ["doc"], "i", "x", 10).collect()}
+    assert got == {"a": Vectors.sparse(10, [2, 7], [1e-17, 0.1]), "b": Vectors.sparse(10, [], []),
+                   "c": Vectors.sparse(10, [0, 9], [-12345678.875, 1 / 3])}
+
+
 def test_svd_components_match_numpy(spark):
     rng = np.random.default_rng(5)
     a = rng.random((30, 12)) * (rng.random((30, 12)) < 0.4)
