@@ -31,28 +31,31 @@ KEY = ["split", "item_id"]
 
 # ---------------------------------------------------------------- text features
 
-def description_tfidf_vectors(spark: SparkSession, data_dir: str, max_features: int = 17000) -> DataFrame:
-    """(split, item_id, label, features): description word TF-IDF rows as sparse vectors."""
+def description_tfidf_vectors(spark: SparkSession, data_dir: str, max_features: int = 17000) -> tuple[DataFrame, DataFrame]:
+    """Description word TF-IDF rows (split, item_id, label, features) as sparse vectors, and their vocabulary.
+
+    The vocabulary (term, term_index, ...) is fitted once and stored, for the weights and for the numbering.
+    """
     docs = listings(spark, data_dir, ["description", "deal_probability"])
     tf = description_word_terms(docs)
-    vocab = top_terms(corpus_counts(tf), max_features).select("term", "term_index")
-    weights = tfidf_weights(tf, docs, max_features).join(F.broadcast(vocab), "term")
+    vocab = cut_lineage(top_terms(corpus_counts(tf), max_features))
+    weights = tfidf_weights(tf, docs, max_features, vocab).join(F.broadcast(vocab.select("term", "term_index")), "term")
     size = max(vocab.count(), 1)  # vocabulary size: one number, at most max_features
     vecs = M.sparse_rows(docs, weights, KEY, "term_index", "weight", size)
     labelled = docs.select(*KEY, F.col("deal_probability").alias("label")).join(vecs, KEY)
-    return cut_lineage(labelled)
+    return cut_lineage(labelled), vocab
 
 
 def tfidf_ridge_feature(spark: SparkSession, data_dir: str, alpha: float = 30.0) -> DataFrame:
     """Ridge regression of the label on description TF-IDF, fitted on train; its prediction for every listing."""
-    data = description_tfidf_vectors(spark, data_dir)
+    data, _ = description_tfidf_vectors(spark, data_dir)
     model = M.fit_ridge(data.where(F.col("split") == "train"), "features", "label", alpha)
     return model.transform(data).select(*KEY, F.col("prediction").alias("ridge_score"))
 
 
 def half_ridge_feature(spark: SparkSession, data_dir: str, alpha: float = 5.0, seed: int = 7) -> DataFrame:
     """Mean prediction of two ridge models, each fitted on one half of train (halves by a seeded hash of item_id)."""
-    data = description_tfidf_vectors(spark, data_dir)
+    data, _ = description_tfidf_vectors(spark, data_dir)
     train = data.where(F.col("split") == "train").withColumn("__half", (_unit_hash(seed) < 0.5))
     preds = []
     for half in (True, False):
@@ -91,52 +94,59 @@ def gbm_table(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 2018)
     return cut_lineage(assign_folds(t, k, seed))
 
 
-def run_gbm_kfold(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 40, seed: int = 0):
-    data = gbm_table(spark, data_dir, k)
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
-    oof, scored, models = M.kfold_predictions(train, test, KEY, "fold", k,
-                                              lambda f: M.gbt(seed=seed + f, rounds=rounds), "label")
+def kfold_trees(data: DataFrame, k: int, rounds: int, seed: int = 0) -> tuple[DataFrame, list]:
+    """Predictions (split, item_id, fold, prediction) of k boosted-tree models, clipped to [0, 1], and the models.
+
+    Train listings get the prediction of the model that did not see their fold, test listings the mean of all.
+    """
+    oof, scored, models = M.kfold_predictions(data.where(F.col("split") == "train"), data.where(F.col("split") == "test"),
+                                              KEY, "fold", k, lambda f: M.gbt(seed=seed + f, rounds=rounds), "label")
     preds = oof.select(*KEY, F.col("fold").cast("int"), clip(F.col("prediction"), 0.0, 1.0).alias("prediction")) \
         .unionByName(scored.select(*KEY, F.lit(None).cast("int").alias("fold"),
                                    clip(F.col("prediction"), 0.0, 1.0).alias("prediction")))
-    return data, preds, models
+    return preds, models
 
 
-def gbm_kfold_training(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 40,
-                       out_dir: str | None = None) -> DataFrame:
-    """Five-fold boosted trees: out-of-fold predictions for train, fold-mean predictions for test.
+def train_and_report(data: DataFrame, names: DataFrame, k: int, rounds: int, out_dir: str, model: str) -> DataFrame:
+    """``kfold_trees`` with its reports, written under ``out_dir``.
 
-    Also writes, under ``out_dir`` (default: a fresh folder in the shared
-    checkpoint directory), the per-fold RMSE (``fold_rmse``), the per-fold
-    feature importances (``importances``) and the test predictions as a
-    submission file.  The predictions are materialised once, so the reports
-    and the returned frame do not refit or rescore.
+    These are the RMSE per fold (``fold_rmse``), the feature importances per fold
+    (``importances``, with the features' ``names``) and the test predictions as a submission file.
+    The predictions are materialised once, so the reports and the returned frame do not refit or rescore.
     """
-    data, preds, models = run_gbm_kfold(spark, data_dir, k, rounds)
+    preds, models = kfold_trees(data, k, rounds)
     preds = cut_lineage(preds)
-    out_dir = out_dir or scratch_path(spark, "gbm-kfold")
-    labelled = preds.join(data.select(*KEY, "label"), KEY)
+    labelled = preds.join(data.where(F.col("label").isNotNull()).select(*KEY, "label"), KEY)
     rmse(labelled.where(F.col("fold").isNotNull()), "label", "prediction", ["fold"]) \
         .write.mode("overwrite").parquet(f"{out_dir}/fold_rmse")
-    importances(models).write.mode("overwrite").parquet(f"{out_dir}/importances")
+    importances(models, names).write.mode("overwrite").parquet(f"{out_dir}/importances")
     write_submission(preds.where(F.col("split") == "test").select("item_id", F.col("prediction").alias("deal_probability")),
-                     out_dir, "gbm_kfold")
+                     out_dir, model)
     return preds
 
 
-def importances(models) -> DataFrame:
+def gbm_kfold_training(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 40,
+                       out_dir: str | None = None) -> DataFrame:
+    """Five-fold boosted trees: out-of-fold predictions for train, fold-mean predictions for test.
+
+    The reports of ``train_and_report`` go to ``out_dir`` (default: a fresh folder in the shared checkpoint directory).
+    """
+    return train_and_report(gbm_table(spark, data_dir, k), M.feature_names(spark, GBM_FEATURES), k, rounds,
+                            out_dir or scratch_path(spark, "gbm-kfold"), "gbm_kfold")
+
+
+def importances(models, names: DataFrame) -> DataFrame:
     out = None
     for f, m in enumerate(models):
-        d = M.tree_importances(m, GBM_FEATURES).withColumn("fold", F.lit(f))
+        d = M.tree_importances(m, names).withColumn("fold", F.lit(f))
         out = d if out is None else out.unionByName(d)
     return out.select("fold", "feature", "split_count", "gain")
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 40) -> DataFrame:
     """Split count and total gain of each feature in each fold's boosted-tree model."""
-    _, _, models = run_gbm_kfold(spark, data_dir, k, rounds)
-    return importances(models)
+    _, models = kfold_trees(gbm_table(spark, data_dir, k), k, rounds)
+    return importances(models, M.feature_names(spark, GBM_FEATURES))
 
 
 def gbm_seed_ensemble(spark: SparkSession, data_dir: str, seeds=(0, 1, 2, 3, 4), rounds: int = 40) -> DataFrame:
@@ -264,7 +274,7 @@ def aggregate_importances(spark: SparkSession, data_dir: str, rounds: int = 30)
     model = M.gbt(seed=0, rounds=rounds, depth=4, rate=0.05, min_share=0.005).fit(cut_lineage(table))
     meaning = spark.createDataFrame([(n, list(s.keys), s.target, s.stat) for n, s in zip(names, specs)],
                                     "feature string, keys array<string>, target string, stat string")
-    return meaning.join(M.tree_importances(model, names), "feature")
+    return meaning.join(M.tree_importances(model, M.feature_names(spark, names)), "feature")
 
 
 def importance_feature_selection(spark: SparkSession, data_dir: str, k: int = 20, rounds: int = 30) -> DataFrame:

@@ -148,18 +148,19 @@ def ngram_vocabulary(spark: SparkSession, data_dir: str, max_features: int = 170
     return vocab.select("term", "term_index", "n")
 
 
-def tfidf_weights(tf: DataFrame, docs: DataFrame, max_features: int | None) -> DataFrame:
+def tfidf_weights(tf: DataFrame, docs: DataFrame, max_features: int | None, vocab: DataFrame | None = None) -> DataFrame:
     """(1 + ln tf)(1 + ln(N / df)) over the ``max_features`` most frequent terms, rows scaled to unit length.
 
     ``docs`` holds one row per document (N counts empty documents too);
-    ``max_features=None`` keeps every term.
+    ``max_features=None`` keeps every term.  ``vocab`` is the result of ``top_terms`` for
+    ``max_features``, where a caller has it already.
     """
-    stats = corpus_counts(tf)
     if max_features is None:
         # Every term is kept: the vocabulary grows with the corpus, so it is joined, not broadcast.
-        vocab = stats.select("term", "n_docs")
+        vocab = corpus_counts(tf).select("term", "n_docs")
     else:
-        vocab = F.broadcast(top_terms(stats, max_features).select("term", "n_docs"))
+        vocab = top_terms(corpus_counts(tf), max_features) if vocab is None else vocab
+        vocab = F.broadcast(vocab.select("term", "n_docs"))
     n_docs = docs.agg(F.count(F.lit(1)).alias("__N"))
     weighted = (with_scalars(tf.join(vocab, "term"), n_docs)
                 .withColumn("weight", (1 + F.log("tf")) * (1 + F.log(F.col("__N") / F.col("n_docs")))))
