@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealcraft.operators.scalar import with_scalars
@@ -58,10 +58,8 @@ def fill_with_weighted_mean(df: DataFrame, stats: DataFrame, value: str, weight:
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Exact interpolated median of ``value`` per group (NULLs ignored).
 
-    Rows are first reduced to (group, value, count); the running count over a
-    group's sorted distinct values then locates the middle one or two values.
-    A group holding many rows but few distinct values stays small, and the
-    sort behind the window spills instead of holding the group in memory.
+    Rows are first reduced to (group, value, count), so a group holding many
+    rows but few distinct values stays small; see ``median_from_counts``.
     """
     keys = list(keys)
     counts = (df.where(F.col(value).isNotNull())
@@ -69,25 +67,40 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     return median_from_counts(counts, keys, value, "__cnt", out)
 
 
+def _magnitude(value: str) -> Column:
+    """A number that grows with ``value``: 32 steps for each doubling, 0 for zero."""
+    # Doubles range from 2^-1074 to 2^1024: with the offset, every step is positive.
+    steps = F.floor(F.least(F.log2(F.abs(F.col(value).cast("double"))), F.lit(1024.0)) * 32) + 40000
+    return F.when(F.col(value) > 0, steps).when(F.col(value) < 0, -steps).otherwise(F.lit(0).cast("long"))
+
+
 def median_from_counts(counts: DataFrame, keys: Sequence[str], value: str, cnt: str,
                        out: str = "median") -> DataFrame:
-    """Exact median per group from a (keys, value, count) table."""
-    from pyspark.sql import Window
+    """Exact median per group from a (keys, value, count) table.
+
+    A large group is not sorted as a whole.  Its values are totalled by magnitude,
+    the totals tell which one or two magnitudes hold the middle, and only the values
+    of these are sorted.
+    """
     keys = list(keys)
-    w_all = Window.partitionBy(*keys)
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts
-              .withColumn("__n", F.sum(cnt).over(w_all))
-              .withColumn("__cum", F.sum(cnt).over(w_run)))
-    lo = F.floor((F.col("__n") - 1) / 2) + 1
-    hi = F.floor(F.col("__n") / 2) + 1
-    start = F.col("__cum") - F.col(cnt)
-    covers_lo = (start < lo) & (F.col("__cum") >= lo)
-    covers_hi = (start < hi) & (F.col("__cum") >= hi)
-    return (ranked.where(covers_lo | covers_hi)
-            .groupBy(*keys)
-            .agg(((F.max(F.when(covers_lo, F.col(value))) + F.max(F.when(covers_hi, F.col(value)))) / 2)
-                 .alias(out)))
+    sized = counts.select(*keys, F.col(value).alias("__v"), F.col(cnt).alias("__c"), _magnitude(value).alias("__m"))
+    group = Window.partitionBy(*keys)
+    totals = sized.groupBy(*keys, "__m").agg(F.sum("__c").alias("__t")) \
+        .withColumn("__n", F.sum("__t").over(group)) \
+        .withColumn("__end", F.sum("__t").over(group.orderBy("__m").rowsBetween(Window.unboundedPreceding, 0)))
+    middle = totals.select(*[F.col(k).alias(f"__g_{k}") for k in keys], F.col("__m").alias("__g_m"),
+                           (F.col("__end") - F.col("__t")).alias("__before"), "__end",
+                           F.floor((F.col("__n") + 1) / 2).alias("__lo"), (F.floor(F.col("__n") / 2) + 1).alias("__hi")) \
+        .where("__before < __hi and __end >= __lo").drop("__end")
+    same_group = [sized[k].eqNullSafe(middle[f"__g_{k}"]) for k in keys]
+    run = Window.partitionBy(*keys, "__m").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = sized.join(middle, [*same_group, sized["__m"] == middle["__g_m"]]) \
+        .withColumn("__last", F.col("__before") + F.sum("__c").over(run))
+
+    def at(position: str) -> Column:
+        return F.max(F.when((F.col("__last") >= F.col(position)) & (F.col("__last") - F.col("__c") < F.col(position)), F.col("__v")))
+
+    return ranked.groupBy(*keys).agg(((at("__lo") + at("__hi")) / 2).alias(out))
 
 
 def mode_value(df: DataFrame, keys: Sequence[str], value: str, out: str = "mode") -> DataFrame:
