@@ -31,12 +31,11 @@ KEY = ["split", "item_id"]
 
 # ---------------------------------------------------------------- text features
 
-def description_tfidf_vectors(spark: SparkSession, data_dir: str, max_features: int = 17000) -> tuple[DataFrame, DataFrame]:
+def description_tfidf_vectors(docs: DataFrame, max_features: int = 17000) -> tuple[DataFrame, DataFrame]:
     """Description word TF-IDF rows (split, item_id, label, features) as sparse vectors, and their vocabulary.
 
     The vocabulary (term, term_index, ...) is fitted once and stored, for the weights and for the numbering.
     """
-    docs = listings(spark, data_dir, ["description", "deal_probability"])
     tf = description_word_terms(docs)
     vocab = cut_lineage(top_terms(corpus_counts(tf), max_features))
     weights = tfidf_weights(tf, docs, max_features, vocab).join(F.broadcast(vocab.select("term", "term_index")), "term")
@@ -48,14 +47,26 @@ def description_tfidf_vectors(spark: SparkSession, data_dir: str, max_features:
 
 def tfidf_ridge_feature(spark: SparkSession, data_dir: str, alpha: float = 30.0) -> DataFrame:
     """Ridge regression of the label on description TF-IDF, fitted on train; its prediction for every listing."""
-    data, _ = description_tfidf_vectors(spark, data_dir)
+    data, _ = description_tfidf_vectors(listings(spark, data_dir, ["description", "deal_probability"]))
     model = M.fit_ridge(data.where(F.col("split") == "train"), "features", "label", alpha)
     return model.transform(data).select(*KEY, F.col("prediction").alias("ridge_score"))
 
 
+def held_out_ridge(data: DataFrame, k: int = 5, alpha: float = 30.0) -> DataFrame:
+    """(split, item_id, ridge_score) from ``k`` ridge models, none of which has seen the train listing that it scores.
+
+    ``data`` comes from ``description_tfidf_vectors``.  The folds are those of ``assign_folds``; listings outside train get the mean.
+    """
+    train = assign_folds(data.where(F.col("split") == "train"), k)
+    # A feature for trees needs no more than a rough solution.
+    ridge = M.ridge(train, "features", "label", alpha, max_iter=20, tol=1e-4)
+    held_out, rest, _ = M.kfold_predictions(train, data.where(F.col("split") != "train"), KEY, "fold", k, lambda fold: ridge)
+    return held_out.drop("fold").unionByName(rest).withColumnRenamed("prediction", "ridge_score")
+
+
 def half_ridge_feature(spark: SparkSession, data_dir: str, alpha: float = 5.0, seed: int = 7) -> DataFrame:
     """Mean prediction of two ridge models, each fitted on one half of train (halves by a seeded hash of item_id)."""
-    data, _ = description_tfidf_vectors(spark, data_dir)
+    data, _ = description_tfidf_vectors(listings(spark, data_dir, ["description", "deal_probability"]))
     train = data.where(F.col("split") == "train").withColumn("__half", (_unit_hash(seed) < 0.5))
     preds = []
     for half in (True, False):
@@ -66,7 +77,10 @@ def half_ridge_feature(spark: SparkSession, data_dir: str, alpha: float = 5.0, s
 
 def tfidf_svd_components(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Projections of every listing's title word TF-IDF row on the top ``k`` right singular vectors."""
-    docs = listings(spark, data_dir, ["title"])
+    return title_components(listings(spark, data_dir, ["title"]), k)
+
+
+def title_components(docs: DataFrame, k: int = 10) -> DataFrame:
     tf = document_terms(docs, X.with_bigrams(X.tokens(X.text_or_empty("title"), 1)))
     weights = tfidf_weights(tf, docs, None)
     index = dense_codes(weights.select(F.lit(0).alias("__g"), "term"), ["__g"], "term", "term_index") \

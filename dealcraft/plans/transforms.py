@@ -19,15 +19,21 @@ KEY = ["split", "item_id"]
 
 def price_mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing prices filled with their split's mean price, and ln(price + 0.001)."""
-    base = listings(spark, data_dir, ["price"])
-    filled = fill_by_group_mean(base, "price", ["split"], "price_filled")
+    return filled_prices(listings(spark, data_dir, ["price"]))
+
+
+def filled_prices(rows: DataFrame) -> DataFrame:
+    filled = fill_by_group_mean(rows.select(*KEY, "price"), "price", ["split"], "price_filled")
     return filled.select(*KEY, "price_filled", S.log_offset(F.col("price_filled")).alias("log_price"))
 
 
 def count_log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(1 + x) of the count-like columns."""
-    base = listings(spark, data_dir, ["item_seq_number", "image_top_1"])
-    return base.select(*KEY, S.log1p_safe(F.col("item_seq_number")).alias("log_item_seq"),
+    return logged_counts(listings(spark, data_dir, ["item_seq_number", "image_top_1"]))
+
+
+def logged_counts(rows: DataFrame) -> DataFrame:
+    return rows.select(*KEY, S.log1p_safe(F.col("item_seq_number")).alias("log_item_seq"),
                        S.log1p_safe(F.col("image_top_1")).alias("log_image_top_1"))
 
 
@@ -57,6 +63,10 @@ def coded_listings(spark: SparkSession, data_dir: str, extra: tuple[str, ...] =
     """Distinct listings with zero-based label codes of the categorical columns (fitted on all splits)."""
     base = listings(spark, data_dir, ["region", "city", "parent_category_name", "category_name", "user_type",
                                       "param_1", "param_2", "param_3", *extra])
+    return with_codes(base, extra)
+
+
+def with_codes(base: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     filled = base.select(*KEY, *[fill_missing(c).alias(c) for c in
                                  ("region", "city", "parent_category_name", "category_name", "user_type", "param_1")],
                          param_123(base).alias("param_123"), *extra)
@@ -85,9 +95,12 @@ def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activation_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday (Monday 0), ISO week, day of month and day of year."""
-    base = listings(spark, data_dir, ["activation_date"])
+    return date_parts(listings(spark, data_dir, ["activation_date"]))
+
+
+def date_parts(rows: DataFrame) -> DataFrame:
     d = F.col("activation_date")
-    return base.select(*KEY, F.weekday(d).alias("weekday"), F.weekofyear(d).alias("iso_week"),
+    return rows.select(*KEY, F.weekday(d).alias("weekday"), F.weekofyear(d).alias("iso_week"),
                        F.dayofmonth(d).alias("day_of_month"), F.dayofyear(d).alias("day_of_year"))
 
 

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from dealcraft.operators import models as M
-from dealcraft.plans import assembly, selection
+from dealcraft.plans import assembly, models, selection
 from dealcraft.plans.transforms import assign_folds
 
 
@@ -121,8 +121,6 @@ def test_gbm_kfold_training_rows_and_reports(spark, sf_tiny):
     import os
     import tempfile
 
-    from dealcraft.plans import models
-
     out_dir = tempfile.mkdtemp(prefix="kfold-")
     preds = models.gbm_kfold_training(spark, sf_tiny, rounds=5, out_dir=out_dir)
     ads = spark.read.parquet(f"{sf_tiny}/ads.parquet").where(F.col("split").isin("train", "test"))
@@ -134,3 +132,24 @@ def test_gbm_kfold_training_rows_and_reports(spark, sf_tiny):
     written = set(os.listdir(out_dir))
     assert {"fold_rmse", "importances"} <= written and any(n.startswith("gbm_kfold_") for n in written)
     assert spark.read.parquet(f"{out_dir}/fold_rmse").count() == 5
+
+
+def test_held_out_ridge_never_sees_the_label_it_scores(spark):
+    rows = [("train", f"t{i}", float(i == 3), Vectors.sparse(40, {i: 1.0})) for i in range(40)]
+    rows.append(("test", "x", None, Vectors.sparse(40, {3: 1.0})))
+    data = spark.createDataFrame(rows, ["split", "item_id", "label", "features"])
+    got = {r.item_id: r.ridge_score for r in models.held_out_ridge(data, alpha=0.01).collect()}
+    assert len(got) == 41
+    assert abs(got["t3"]) < 1e-3 and got["x"] > 0.5
+
+
+def test_full_recipe_has_every_block(spark, sf_tiny):
+    table = assembly.master_feature_assembly(spark, sf_tiny)
+    ads = spark.read.parquet(f"{sf_tiny}/ads.parquet")
+    assert table.count() == ads.select("split", "item_id").distinct().count()
+    columns = set(table.columns)
+    assert {"log_price", "city_code", "weekday", "n_user_items", "n_words", "image_blur", "image_dullness", "log_population",
+            "title_component_0", "title_component_9", "ridge_score"} <= columns
+    assert sum(c.startswith("steady__") for c in columns) == math.floor(162 * 0.2)
+    assert any(c.startswith("agg__") for c in columns)
+    assert table.where(F.col("ridge_score").isNull() | F.col("title_component_0").isNull()).count() == 0
