@@ -5,10 +5,10 @@ the pair also occurs in other documents, else 0.4 times the word's own share.  P
 lie in a table partitioned by pair, which the pairs of every document are joined to; a
 document's score is the mean logarithm over its words.
 
-Words rarer than one in ``VOCABULARY_SHARE`` count as one unknown word, so the vocabulary
-has at most that many words whatever the corpus.  In the same way at most
+All words and pairs count, however rare.  At most ``VOCABULARY_SHARE`` words and
 ``COMMON_SHARE`` pairs are common enough to be sent to all tasks; these need no shuffle,
-and none of the others can gather in one task.
+and none of the others can gather in one task.  The counts of rare words are joined like
+those of pairs.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ from dealcraft.llm.storage import stored
 
 BACKOFF = 0.4
 VOCABULARY_SHARE = 1 << 20
-COMMON_SHARE = 1 << 20
+COMMON_SHARE = 1 << 20  # no more than VOCABULARY_SHARE, so that common pairs have common words
 FLUSH_KEYS = 2_000_000
-_SHIFT = 21  # bits of a word number
+RARE = 1 << 30  # numbers of rare words begin here; they are cut from the hash, so a billion fit
+_SHIFT = 31  # bits of a word number
+_LAST = (1 << _SHIFT) - 1
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,19 +68,25 @@ def _words(block: spans.Block) -> tuple[np.ndarray, spans.Tokens]:
 
 
 class Vocabulary:
-    """Word hashes in order, with the number of occurrences; word 0 is the unknown word."""
+    """Hashes of the common words in order, with the logarithms of their counts."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int):
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.counts = np.concatenate([[total - counts.sum()], counts[order]])
-        self.total = total
+        self.logs = np.append(np.log(counts[order]), 0.0)
+        self.total_log = float(np.log(max(total, 1)))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Place of each common word; a number from ``RARE`` on for any other."""
+        rare = (hashes >> U64(34)).astype(np.int64) + RARE
         if not len(self.hashes):
-            return np.zeros(len(hashes), dtype=np.int64)
+            return rare
         place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == hashes, place + 1, 0)
+        return np.where(self.hashes[place] == hashes, place, rare)
+
+    def log_counts(self, numbers: np.ndarray) -> np.ndarray:
+        """Logarithms of the words' counts, 0 for rare words."""
+        return self.logs[np.minimum(numbers, len(self.hashes))]
 
     def pairs(self, block: spans.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, spans.Tokens]:
         """Word numbers, pairs as one number, and the index of each pair's first word."""
@@ -88,13 +96,29 @@ class Vocabulary:
         return numbers, (numbers[first] << _SHIFT) | numbers[first + 1], first, tokens
 
 
-def fit_vocabulary(documents: DataFrame) -> Vocabulary:
-    """Count all words of all texts and keep those that are not rare."""
+def fit_vocabulary(documents: DataFrame) -> tuple[Vocabulary, DataFrame, int]:
+    """Count all words of all texts: the common ones, a table (``word``, ``n``) of the rare ones, and the total."""
     counts = stored(documents.select("text").mapInArrow(lambda batches: _tally(batches, lambda b: _words(b)[0]), "key long, n long")
                     .groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") * VOCABULARY_SHARE >= total).toPandas()
-    return Vocabulary(kept["key"].to_numpy(dtype=np.int64).view(U64), kept["n"].to_numpy(dtype=np.int64), total)
+    common = F.col("n") * VOCABULARY_SHARE >= total
+    kept = counts.where(common).toPandas()
+    rare = (counts.where(~common).groupBy((F.shiftrightunsigned("key", 34) + RARE).alias("word"))
+            .agg(F.sum("n").alias("n")))
+    return Vocabulary(kept["key"].to_numpy(dtype=np.int64).view(U64), kept["n"].to_numpy(dtype=np.int64), total), rare, total
+
+
+def _with_rare_words(pairs: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add ``rare_log`` to ``pairs`` (``key``, ``n``): the summed logarithms of the counts of their rare words."""
+    first, second = F.shiftright("key", _SHIFT), F.col("key").bitwiseAND(F.lit(_LAST))
+    any_rare = (first >= RARE) | (second >= RARE)
+    found = pairs.where(any_rare).withColumn("rare_log", F.lit(0.0))
+    logs = rare.select("word", F.log("n").alias("log_n"))
+    for word in (first, second):
+        # A common word is replaced by a number that no other pair has, so its pairs do not gather in one task.
+        found = (found.withColumn("word", F.when(word >= RARE, word).otherwise(-F.col("key") - 1)).join(logs, "word", "left")
+                 .select("key", "n", (F.col("rare_log") + F.coalesce("log_n", F.lit(0.0))).alias("rare_log")))
+    return pairs.where(~any_rare).withColumn("rare_log", F.lit(0.0)).unionByName(found)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -103,68 +127,81 @@ def score_documents(documents: DataFrame) -> DataFrame:
     ``score`` is the mean natural logarithm of the words' backoff scores, null for a text
     without words.  Case is ignored.  A pair's occurrences in the scored row itself do not
     count as evidence.  Repeated rows are separate documents; further columns are ignored.
+    ``documents`` should come from files: rows are numbered as they are read, and a task
+    that is repeated after a loss must meet the same rows in the same order.
     """
     spark = documents.sparkSession
-    vocabulary = fit_vocabulary(documents)
+    vocabulary, rare, total = fit_vocabulary(documents)
     word = spark.sparkContext.broadcast(vocabulary)
     counts = stored(documents.select("text").mapInArrow(
         lambda batches: _tally(batches, lambda b: word.value.pairs(b)[1]), "key long, n long")
         .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"), "pair-counts")
-    frequent = F.col("n") * COMMON_SHARE >= max(vocabulary.total, 2 * COMMON_SHARE)
+    frequent = F.col("n") * COMMON_SHARE >= max(total, 2 * COMMON_SHARE)
     rows = counts.where(frequent).toPandas().sort_values("key")
     common = spark.sparkContext.broadcast((rows["key"].to_numpy(dtype=np.int64), rows["n"].to_numpy(dtype=np.int64)))
 
-    def gain(keys: np.ndarray, n: np.ndarray, own: np.ndarray) -> np.ndarray:
+    def gain(keys: np.ndarray, n: np.ndarray, own: np.ndarray, rare_log: np.ndarray | float = 0.0) -> np.ndarray:
         """What pairs seen elsewhere add to the score of their second word alone."""
-        known = word.value.counts
-        others = np.maximum(n - own, 0)
-        with np.errstate(divide="ignore"):
-            pair = np.log(others) - np.log(known[keys >> _SHIFT])
-            alone = np.log(BACKOFF) + np.log(known[keys & ((1 << _SHIFT) - 1)]) - np.log(word.value.total)
-        return np.where(others > 0, own * (pair - alone), 0.0)
-
-    names = ["row", "doc_id", "n_words", "key", "own", "score"]
+        known = word.value
+        others = n - own
+        alone = known.log_counts(keys >> _SHIFT) + known.log_counts(keys & _LAST) + rare_log + np.log(BACKOFF) - known.total_log
+        return np.where(others > 0, own * (np.log(np.maximum(others, 1)) - alone), 0.0)
 
     def explode(batches):
-        """For each document a row with what is known at once, and one for each pair to look up."""
+        """For each document a row with what is known at once, and one for each pair and rare word to look up.
+
+        Rare words have negative keys; those of documents are lower still and match nothing.
+        """
         keys_common, n_common = common.value
+        known = word.value
         for batch in batches:
             for block in spans.blocks(batch.column("text")):
                 rows = batch.slice(block.first, block.size)
-                numbers, keys, first, tokens = word.value.pairs(block)
+                numbers, keys, first, tokens = known.pairs(block)
                 n_words, doc = np.diff(tokens.at), tokens.doc
-                alone = np.log(word.value.counts[numbers] / max(word.value.total, 1)) + np.log(BACKOFF)
+                alone = known.log_counts(numbers) - known.total_log + np.log(BACKOFF)
                 alone[tokens.at[:-1][n_words > 0]] -= np.log(BACKOFF)  # no pair to back off from
                 score = np.bincount(doc, weights=alone, minlength=block.size).astype(float)
-                order = np.lexsort((keys, doc[first]))
-                keys, owner = keys[order], doc[first][order]
+                rare_word = np.flatnonzero(numbers >= RARE)
+                keys, owner = np.concatenate([keys, -numbers[rare_word]]), np.concatenate([doc[first], doc[rare_word]])
+                order = np.lexsort((keys, owner))
+                keys, owner = keys[order], owner[order]
                 new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])[:len(keys)])
                 own = np.diff(np.append(new, len(keys)))
                 keys, owner = keys[new], owner[new]
                 place = np.minimum(np.searchsorted(keys_common, keys), max(len(keys_common) - 1, 0))
-                known = keys_common[place] == keys if len(keys_common) else np.zeros(len(keys), dtype=bool)
-                score += np.bincount(owner[known], weights=gain(keys[known], n_common[place[known]], own[known]), minlength=block.size)
+                at_once = keys_common[place] == keys if len(keys_common) else np.zeros(len(keys), dtype=bool)
+                score += np.bincount(owner[at_once], weights=gain(keys[at_once], n_common[place[at_once]], own[at_once]),
+                                     minlength=block.size)
                 row = rows.column("row").to_numpy()
+                text = pa.StructArray.from_arrays([rows.column("doc_id"), pa.array(n_words), pa.array(score)],
+                                                  ["doc_id", "n_words", "score"])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("row"), rows.column("doc_id"), pa.array(n_words), pa.nulls(block.size, pa.int64()),
-                     pa.nulls(block.size, pa.int32()), pa.array(score)], names)
-                rest = ~known
-                n = int(rest.sum())
+                    [rows.column("row"), pa.array(-row - (2 << _SHIFT)), pa.nulls(block.size, pa.int32()), text], names)
+                rest = ~at_once
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[owner[rest]]), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(keys[rest]),
-                     pa.array(own[rest].astype(np.int32)), pa.nulls(n, pa.float64())], names)
+                    [pa.array(row[owner[rest]]), pa.array(keys[rest]), pa.array(own[rest].astype(np.int32)),
+                     pa.nulls(int(rest.sum()), text.type)], names)
 
     def look_up(batches):
         for batch in batches:
-            added = gain(*(batch.column(c).to_numpy() for c in ("key", "n", "own")))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(added)], ["row", "score"])
-
-    exploded = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-                      .mapInArrow(explode, "row long, doc_id long, n_words long, key long, own int, score double"), "pairs")
-    pairs = (exploded.where("key IS NOT NULL").select("row", "key", "own")
-             .join(counts.where(~frequent), "key").select("row", "key", "n", "own").mapInArrow(look_up, "row long, score double"))
-    texts = exploded.where("key IS NULL").select("row", "doc_id", "n_words", "score")
-    return (texts.unionByName(pairs, allowMissingColumns=True).groupBy("row")
+            keys, n, own, rare_log = (batch.column(c).to_numpy() for c in ("key", "n", "own", "rare_log"))
+            added = np.where(keys < 0, own * np.log(n), gain(np.maximum(keys, 0), n, own, rare_log))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "doc_id", "n_words")),
+                                              pa.array(added + batch.column("score").to_numpy())],
+                                             ["row", "doc_id", "n_words", "score"])
+
+    names = ["row", "key", "own", "text"]
+    exploded = (documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+                .mapInArrow(explode, "row long, key long, own int, text struct<doc_id: bigint, n_words: bigint, score: double>"))
+    table = _with_rare_words(counts.where(~frequent), rare).unionByName(
+        rare.select((-F.col("word")).alias("key"), "n", F.lit(0.0).alias("rare_log")))
+    # Documents find nothing and go on with n = 1 and own = 0, which adds nothing.
+    found = (exploded.join(table, "key", "left").where("n IS NOT NULL OR text IS NOT NULL")
+             .select("row", "text.doc_id", "text.n_words", "key", F.coalesce("n", F.lit(1)).alias("n"),
+                     F.coalesce("own", F.lit(0)).alias("own"), F.coalesce("rare_log", F.lit(0.0)).alias("rare_log"),
+                     F.coalesce("text.score", F.lit(0.0)).alias("score")))
+    return (found.mapInArrow(look_up, "row long, doc_id long, n_words long, score double").groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("score").alias("score"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("score") / F.col("n_words")).alias("score")))
 

@@ -139,7 +139,10 @@ def test_model_adds_loosely_written_addresses_and_numbers(spark):
     assert not any(found[i].added for i in range(120))
 
 
-def test_backoff_scores_follow_plain_counts(spark):
+@pytest.mark.parametrize("share", [1 << 20, 6])
+def test_backoff_scores_follow_plain_counts(spark, monkeypatch, share):
+    monkeypatch.setattr(language_model, "VOCABULARY_SHARE", share)  # with 6, some words count as rare
+    monkeypatch.setattr(language_model, "COMMON_SHARE", share)
     texts = [" ".join(random.Random(i).choices("a b c d e f".split(), k=30)) for i in range(20)] + ["A b", "zz", ""]
     words = [t.lower().split() for t in texts]
     single = Counter(w for ws in words for w in ws)
