@@ -109,16 +109,16 @@ def fit_vocabulary(documents: DataFrame) -> tuple[Vocabulary, DataFrame, int]:
 
 
 def _with_rare_words(pairs: DataFrame, rare: DataFrame) -> DataFrame:
-    """Add ``rare_log`` to ``pairs`` (``key``, ``n``): the summed logarithms of the counts of their rare words."""
+    """Add the logarithms of the counts of rare words to ``alone`` of ``pairs`` (``key``, ``n``, ``alone``)."""
     first, second = F.shiftright("key", _SHIFT), F.col("key").bitwiseAND(F.lit(_LAST))
     any_rare = (first >= RARE) | (second >= RARE)
-    found = pairs.where(any_rare).withColumn("rare_log", F.lit(0.0))
+    found = pairs.where(any_rare)
     logs = rare.select("word", F.log("n").alias("log_n"))
     for word in (first, second):
         # A common word is replaced by a number that no other pair has, so its pairs do not gather in one task.
         found = (found.withColumn("word", F.when(word >= RARE, word).otherwise(-F.col("key") - 1)).join(logs, "word", "left")
-                 .select("key", "n", (F.col("rare_log") + F.coalesce("log_n", F.lit(0.0))).alias("rare_log")))
-    return pairs.where(~any_rare).withColumn("rare_log", F.lit(0.0)).unionByName(found)
+                 .select("key", "n", (F.col("alone") + F.coalesce("log_n", F.lit(0.0))).alias("alone")))
+    return pairs.where(~any_rare).unionByName(found)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -140,12 +140,15 @@ def score_documents(documents: DataFrame) -> DataFrame:
     rows = counts.where(frequent).toPandas().sort_values("key")
     common = spark.sparkContext.broadcast((rows["key"].to_numpy(dtype=np.int64), rows["n"].to_numpy(dtype=np.int64)))
 
-    def gain(keys: np.ndarray, n: np.ndarray, own: np.ndarray, rare_log: np.ndarray | float = 0.0) -> np.ndarray:
-        """What pairs seen elsewhere add to the score of their second word alone."""
+    def alone_log(keys: np.ndarray) -> np.ndarray:
+        """What a pair's second word scores alone, times the first word's count, as a logarithm without rare words."""
         known = word.value
-        others = n - own
-        alone = known.log_counts(keys >> _SHIFT) + known.log_counts(keys & _LAST) + rare_log + np.log(BACKOFF) - known.total_log
-        return np.where(others > 0, own * (np.log(np.maximum(others, 1)) - alone), 0.0)
+        return known.log_counts(keys >> _SHIFT) + known.log_counts(keys & _LAST) + np.log(BACKOFF) - known.total_log
+
+    def priced(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(alone_log(batch.column("key").to_numpy()))],
+                                             ["key", "n", "alone"])
 
     def explode(batches):
         """For each document a row with what is known at once, and one for each pair and rare word to look up.
@@ -171,8 +174,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 keys, owner = keys[new], owner[new]
                 place = np.minimum(np.searchsorted(keys_common, keys), max(len(keys_common) - 1, 0))
                 at_once = keys_common[place] == keys if len(keys_common) else np.zeros(len(keys), dtype=bool)
-                score += np.bincount(owner[at_once], weights=gain(keys[at_once], n_common[place[at_once]], own[at_once]),
-                                     minlength=block.size)
+                others = n_common[place[at_once]] - own[at_once]
+                gain = np.where(others > 0, own[at_once] * (np.log(np.maximum(others, 1)) - alone_log(keys[at_once])), 0.0)
+                score += np.bincount(owner[at_once], weights=gain, minlength=block.size)
                 row = rows.column("row").to_numpy()
                 text = pa.StructArray.from_arrays([rows.column("doc_id"), pa.array(n_words), pa.array(score)],
                                                   ["doc_id", "n_words", "score"])
@@ -183,25 +187,17 @@ def score_documents(documents: DataFrame) -> DataFrame:
                     [pa.array(row[owner[rest]]), pa.array(keys[rest]), pa.array(own[rest].astype(np.int32)),
                      pa.nulls(int(rest.sum()), text.type)], names)
 
-    def look_up(batches):
-        for batch in batches:
-            keys, n, own, rare_log = (batch.column(c).to_numpy() for c in ("key", "n", "own", "rare_log"))
-            added = np.where(keys < 0, own * np.log(n), gain(np.maximum(keys, 0), n, own, rare_log))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "doc_id", "n_words")),
-                                              pa.array(added + batch.column("score").to_numpy())],
-                                             ["row", "doc_id", "n_words", "score"])
-
     names = ["row", "key", "own", "text"]
     exploded = (documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
                 .mapInArrow(explode, "row long, key long, own int, text struct<doc_id: bigint, n_words: bigint, score: double>"))
-    table = _with_rare_words(counts.where(~frequent), rare).unionByName(
-        rare.select((-F.col("word")).alias("key"), "n", F.lit(0.0).alias("rare_log")))
-    # Documents find nothing and go on with n = 1 and own = 0, which adds nothing.
-    found = (exploded.join(table, "key", "left").where("n IS NOT NULL OR text IS NOT NULL")
-             .select("row", "text.doc_id", "text.n_words", "key", F.coalesce("n", F.lit(1)).alias("n"),
-                     F.coalesce("own", F.lit(0)).alias("own"), F.coalesce("rare_log", F.lit(0.0)).alias("rare_log"),
-                     F.coalesce("text.score", F.lit(0.0)).alias("score")))
-    return (found.mapInArrow(look_up, "row long, doc_id long, n_words long, score double").groupBy("row")
+    pairs = counts.where(~frequent).mapInArrow(priced, "key long, n long, alone double")
+    table = _with_rare_words(pairs, rare).unionByName(rare.select((-F.col("word")).alias("key"), "n", F.lit(0.0).alias("alone")))
+    # Plain expressions follow the join, so that its sorted rows need not pass through Python.
+    others = F.col("n") - F.col("own")
+    gain = (F.when(F.col("key") < 0, F.col("own") * F.log("n"))
+            .when(others > 0, F.col("own") * (F.log(others) - F.col("alone"))))
+    return (exploded.join(table, "key", "left").where("n IS NOT NULL OR text IS NOT NULL")
+            .select("row", "text.doc_id", "text.n_words", F.coalesce("text.score", gain).alias("score")).groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("score").alias("score"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("score") / F.col("n_words")).alias("score")))
 
