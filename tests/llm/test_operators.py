@@ -139,8 +139,13 @@ def test_model_adds_loosely_written_addresses_and_numbers(spark):
     assert not any(found[i].added for i in range(120))
 
 
-def test_backoff_scores_follow_plain_counts(spark):
+@pytest.mark.parametrize("vocabulary, common", [(1 << 20, 1 << 16), (9, 20), (1, 1)])
+def test_backoff_scores_follow_plain_counts(spark, monkeypatch, vocabulary, common):
+    monkeypatch.setattr(language_model, "VOCABULARY_SHARE", vocabulary)
+    monkeypatch.setattr(language_model, "COMMON_SHARE", common)
+    monkeypatch.setattr(language_model, "BUCKET_WORDS", 100)
     texts = [" ".join(random.Random(i).choices("a b c d e f".split(), k=30)) for i in range(20)] + ["A b", "zz", ""]
+    texts += ["a rare pair b", "rare pair", "b rare c", "pair", "a once only b", "a a rare rare rare"]
     words = [t.lower().split() for t in texts]
     single = Counter(w for ws in words for w in ws)
     pairs = Counter(p for ws in words for p in zip(ws, ws[1:]))
