@@ -9,8 +9,11 @@ candidates; an alignment of the two shingle sequences within a band decides.
 A set of similar documents usually surrounds one original, whose sketches are the
 commonest.  Each candidate is first aligned with the document of its bucket whose
 sketches are shared most; what stays apart is aligned with its neighbours in the
-buckets, sorted by further sketches.  So the work grows with the documents, not with
-the pairs in a group.
+buckets, sorted by further sketches.  So most groups are found without their pairs.
+
+All candidates that are still in different groups are then compared.  In large buckets,
+such as those of a page template, these are only the pairs that share one of their rarest
+shingles: texts that share none of them cannot be similar enough.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealcraft.llm import spans
@@ -32,6 +35,8 @@ SKETCHES = 24
 SKETCH_SHINGLES = 4
 #: Texts that are similar enough share about ten sketches; fewer than this many decides against them.
 MIN_SHARED = 3
+#: Buckets of more documents than this are split by rare shingles.
+LARGE_BUCKET = 32
 _SPREAD = np.random.default_rng(11).integers(0, 1 << 63, (2, SKETCHES), dtype=U64) | U64(1)
 
 
@@ -153,6 +158,64 @@ def _neighbours(rows: DataFrame) -> DataFrame:
             .select("bucket", "doc").mapInArrow(pair, "a long, b long"))
 
 
+def _across(rows: DataFrame, key: str, condition: Column | str = "true") -> DataFrame:
+    """Pairs of documents with the same ``key`` in different groups.
+
+    One side of such a pair is outside the largest group of its key, so pairs within that
+    group are never formed.
+    """
+    largest = (rows.groupBy(key, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(key)
+               .agg(F.max(F.struct("n", "group")).alias("most"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").select(key, F.col("most.group").alias("largest")))
+    outside = rows.join(largest, key).where("group <> largest")
+    return (outside.alias("x").join(rows.alias("y"), key).where(F.col("x.group") != F.col("y.group")).where(condition)
+            .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")))
+
+
+def _sharing_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ``texts`` (``doc``, ``group``, ``text``) in different groups that can reach ``threshold``.
+
+    Shingles are ordered from the rarest.  Of similar texts, the first few shingles of both
+    have one in common; the shorter text needs fewer of them than the longer one.
+    """
+    def shingles(rows, block):
+        grams, at = labelled_shingles(block)
+        size = np.diff(at)
+        owner = pa.array(np.repeat(np.arange(block.size), size))
+        yield pa.RecordBatch.from_arrays([rows.column("doc").take(owner), rows.column("group").take(owner),
+                                          pa.array(np.repeat(size, size)), pa.array(grams.view(np.int64))],
+                                         ["doc", "group", "size", "shingle"])
+
+    found = stored(texts.select("doc", "group", "text").mapInArrow(
+        spans.over_texts(shingles), "doc long, group long, size long, shingle long"), "shingles")
+    ranked = (found.join(found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
+              .withColumn("rank", F.row_number().over(Window.partitionBy("doc").orderBy("n", "shingle"))))
+
+    def among_first(share: float):
+        return F.col("rank") <= F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1
+
+    first = stored(ranked.where(among_first(threshold) & (F.col("n") > 1))
+                   .select("doc", "group", "size", "shingle", among_first(2 * threshold / (1 + threshold)).alias("early")),
+                   "rare-shingles")
+
+    def fits(short: str, long: str):
+        return (F.col(f"{short}.early") & (F.col(f"{short}.size") <= F.col(f"{long}.size"))
+                & (F.col(f"{short}.size") >= F.col(f"{long}.size") * threshold - 1e-9))
+
+    return _across(first, "shingle", fits("x", "y") | fits("y", "x"))
+
+
+def _still_apart(shared: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of documents in a bucket that are in different groups and can be similar."""
+    rows = (shared.join(groups, F.col("doc") == F.col("node"), "left")
+            .select("bucket", "n", "doc", F.coalesce("component", "doc").alias("group")))
+    mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    rows = stored(rows.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
+    crowded = rows.where(F.col("n") > LARGE_BUCKET).select("doc", "group").distinct()
+    return (_across(rows.where(F.col("n") <= LARGE_BUCKET), "bucket")
+            .unionByName(_sharing_rare_shingles(texts.join(crowded, F.col("doc_id") == F.col("doc")), threshold)))
+
+
 def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` whose texts align."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
@@ -208,7 +271,9 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
     for side in "ab":
         near = near.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"c_{side}")), side, "left")
     apart = near.where(F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).select("a", "b")
-    links = links.unionByName(_similar(apart, sketches, texts, threshold))
+    links = links.unionByName(stored(_similar(apart, sketches, texts, threshold), "neighbour-links"))
+    rest = _still_apart(shared, connected_components(links), texts, threshold)
+    links = links.unionByName(_similar(rest, sketches, texts, threshold))
     # Repeated document numbers with different texts still are one document.
     same = sketched.join(equal.select("t1", "t2", "doc"), ["t1", "t2"]).select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
     members = connected_components(links.unionByName(same.where("a <> b")))

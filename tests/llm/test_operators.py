@@ -251,6 +251,17 @@ def test_near_duplicates_of_a_common_original_form_one_group(spark):
     assert all(groups[d] == d for d in range(41, len(texts) - 1))
 
 
+def test_near_copies_within_a_page_template_are_found(spark):
+    template, texts = prose(1, 330).split(), []
+    for i in range(240):  # pages are 0.75 similar to each other; the last 80 are 40 pairs of 0.83
+        own = [f"own{i}x{k}" for k in range(55)]
+        if i >= 160 and i % 2:
+            own[:20] = [f"own{i - 1}x{k}" for k in range(20)]
+        texts.append(" ".join(template + own))
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(table(spark, texts)).collect()}
+    assert groups == {i: i - 1 if i >= 160 and i % 2 else i for i in range(240)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 200)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
