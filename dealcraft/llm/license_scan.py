@@ -3,7 +3,8 @@
 Word triples of the notices show where a text may hold one.  There the text and a notice
 are aligned: words that occur once in both are anchors, the longest sequence of anchors in
 rising order is kept, and the gaps between them are aligned in the same way.  The share
-of the notice's words that are matched decides.
+of the notice's words that are matched decides, and whether the words that tell the license
+from others, its name and version, stand there unbroken.
 """
 
 from __future__ import annotations
@@ -68,17 +69,21 @@ def _hashes(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def scan_licenses(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
+def scan_licenses(documents: DataFrame, notices: Sequence[tuple[str, str, str]] = NOTICES,
                   min_coverage: float = 0.8) -> DataFrame:
     """One row for each license notice found: ``doc_id``, ``license``, ``coverage``, ``start``, ``end``.
 
-    ``notices`` are pairs of a license's name and a wording of three words or more; case and
-    punctuation are ignored.  ``start`` and ``end`` are code points of the text, end
+    ``notices`` are a license's name, a wording of three words or more, and the part of it that
+    must be there word for word; case and punctuation are ignored.  ``start`` and ``end`` are code points of the text, end
     exclusive.  Of notices that match the same place the one with the most matched words
     counts, then the best covered, then the first listed.  Null texts hold none; repeated
     rows repeat their results; further columns are ignored.
     """
-    wordings = [h.tolist() for h in _hashes(pa.array([text for _, text in notices], pa.string()))]
+    wordings = [h.tolist() for h in _hashes(pa.array([text for _, text, _ in notices], pa.string()))]
+    telling = []  # places of the words that must be matched side by side
+    for words, part in zip(wordings, _hashes(pa.array([part for *_, part in notices], pa.string()))):
+        n = len(part)
+        telling.append(next(range(j, j + n) for j in range(len(words) - n + 1) if words[j:j + n] == part.tolist()))
     triples: dict[int, list[tuple[int, int]]] = {}  # notice and place of each triple that is once in it
     for k, words in enumerate(wordings):
         grams, _ = spans.ngrams(np.array(words, dtype=spans.U64), np.array([0, len(words)]), SEED_WORDS)
@@ -103,7 +108,9 @@ def scan_licenses(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOT
             for low, high in copies:
                 first = max(low - len(notice) // 4, 0)
                 matches = patience_matches(hashes[first:high + len(notice) + len(notice) // 4], notice)
-                if len(matches) >= min_coverage * len(notice):
+                place = {j: i for i, j in matches}
+                shifts = {place[j] - j if j in place else None for j in telling[k]}
+                if len(shifts) == 1 and None not in shifts and len(matches) >= min_coverage * len(notice):
                     found.append((first + matches[0][0], first + matches[-1][0], len(matches) / len(notice), k))
         found.sort(key=lambda f: (-round(f[2] * len(wordings[f[3]])), -f[2], f[3]))
         kept: list[tuple[int, int, float, int]] = []

@@ -1,4 +1,4 @@
-"""License notices to look for: SPDX identifier and wording.
+"""License notices to look for: SPDX identifier, wording, and the part that tells the license from others.
 
 Copyright lines, which differ between works, are left out.
 """
@@ -10,31 +10,33 @@ CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFT
 THE SOFTWARE."""
 
 NOTICES: tuple[tuple[str, str], ...] = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0"),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
-specific language governing permissions and limitations under the License."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+specific language governing permissions and limitations under the License.""", "Apache License, Version 2.0"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0.", "CC BY 4.0"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", "CC BY-NC 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", "CC BY-SA 4.0"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "GNU General Public License, version 2"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "GNU General Public License, version 3"),
     ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of
 the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
 your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
 WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General
-Public License for more details."""),
+Public License for more details.""",
+     "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("MIT", "Released under the MIT License."),
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+     "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("MIT", "Released under the MIT License.", "the MIT License"),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
 and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
 copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-""" + _AS_IS),
+""" + _AS_IS, "subject to the following conditions"),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""", "Mozilla Public License, v. 2.0"),
 )

@@ -280,7 +280,7 @@ def test_tiles_cover_reordered_passages(spark):
 
 
 def test_license_notices_are_located(spark):
-    long_form = next(text for name, text in license_scan.NOTICES if name == "MIT" and len(text) > 500)
+    long_form = next(text for name, text, _ in license_scan.NOTICES if name == "MIT" and len(text) > 500)
     changed = long_form.replace("free of charge", "at no charge").replace("sublicense, ", "")
     texts = [f"é {prose(1, 30)}\nReleased under the MIT License.\n{prose(2, 9)}", changed, prose(3, 50),
              "Licensed under CC BY-NC 4.0. Licensed under CC BY-NC 4.0."]
@@ -291,6 +291,13 @@ def test_license_notices_are_located(spark):
     assert 0.9 < found[1][2] < 1
 
 
+def test_other_names_and_versions_are_other_licenses(spark):
+    texts = ["Released under the Foo License.", "Licensed under CC BY 9.0.", "Licensed under the Apache License, Version 1.0.",
+             "This work is licensed under the GNU Other General Public License, version 3.",
+             "This work is licensed under the GNU General Public License, version 3."]
+    assert [(r.doc_id, r.license) for r in license_scan.scan_licenses(table(spark, texts)).collect()] == [(4, "GPL-3.0")]
+
+
 def test_patience_anchors_on_unique_words():
     text, notice = "x a b the c d the e y".split(), "a b the q c d the e".split()
     matches = license_scan.patience_matches(text, notice)
