@@ -9,7 +9,32 @@ SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
 CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
 THE SOFTWARE."""
 
-NOTICES: tuple[tuple[str, str], ...] = (
+_BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. """
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission. """
+_BSD_AS_IS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _gnu(name: str, version: str) -> tuple[str, str]:
+    """Standard notice of a GNU license, and the part that names it."""
+    telling = f"GNU {name} as published by the Free Software Foundation, either version {version} of the License"
+    return (f"""This program is free software: you can redistribute it and/or modify it under the terms of the {telling}, or
+(at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name}
+for more details.""", telling)
+
+
+NOTICES: tuple[tuple[str, str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0"),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -21,12 +46,29 @@ specific language governing permissions and limitations under the License.""", "
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", "CC BY-SA 4.0"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "GNU General Public License, version 2"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of
-the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
-WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General
-Public License for more details.""",
-     "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3.",
+     "GNU Affero General Public License, version 3"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+     "GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3.",
+     "GNU Lesser General Public License, version 3"),
+    ("GPL-2.0-or-later", *_gnu("General Public License", "2")),
+    ("GPL-3.0-or-later", *_gnu("General Public License", "3")),
+    ("AGPL-3.0-or-later", *_gnu("Affero General Public License", "3")),
+    ("LGPL-2.1-or-later", *_gnu("Lesser General Public License", "2.1")),
+    ("LGPL-3.0-or-later", *_gnu("Lesser General Public License", "3")),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License.", "BSD 2-Clause"),
+    ("BSD-2-Clause", _BSD_TERMS + _BSD_AS_IS, "this list of conditions and the following disclaimer in the documentation"),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License.", "BSD 3-Clause"),
+    ("BSD-3-Clause", _BSD_TERMS + _BSD_NAMES + _BSD_AS_IS, "endorse or promote products derived from this software"),
+    ("LicenseRef-BSD", "Released under the BSD License.", "the BSD License"),  # does not say which
+    ("CC0-1.0", "Licensed under CC0 1.0.", "CC0 1.0"),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+rights to this software to the public domain worldwide. This software is distributed without any warranty. You should have
+received a copy of the CC0 Public Domain Dedication along with this software.""", "CC0 Public Domain Dedication"),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means.""", "free and unencumbered software released into the public domain"),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
      "provided that the above copyright notice and this permission notice appear in all copies"),

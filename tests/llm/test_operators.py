@@ -298,6 +298,14 @@ def test_other_names_and_versions_are_other_licenses(spark):
     assert [(r.doc_id, r.license) for r in license_scan.scan_licenses(table(spark, texts)).collect()] == [(4, "GPL-3.0")]
 
 
+def test_every_notice_is_found_as_its_own_license(spark):
+    names = [name for name, *_ in license_scan.NOTICES]
+    texts = [f"{prose(i, 20)}\n{text}\n{prose(i + 99, 20)}" for i, (_, text, _) in enumerate(license_scan.NOTICES)]
+    found = license_scan.scan_licenses(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(names))
+    assert {"BSD-2-Clause", "BSD-3-Clause", "LGPL-3.0", "AGPL-3.0", "CC0-1.0", "Unlicense"} <= set(names)
+
+
 def test_patience_anchors_on_unique_words():
     text, notice = "x a b the c d the e y".split(), "a b the q c d the e".split()
     matches = license_scan.patience_matches(text, notice)
