@@ -44,9 +44,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of the mix, with the number of ``copies`` of each."""
-    mix = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").join(mix, "doc_id")
+    """Documents of the mix, with the number of ``copies`` of each.
+
+    Documents without a number take part as separate documents and stay without one.
+    """
+    docs = docs.drop("copies")
+    unused = (docs.agg(F.min("doc_id")).first()[0] or 0) - 1
+    numbered = docs.where("doc_id IS NULL").withColumn("key", F.lit(unused) - F.monotonically_increasing_id())
+    keyed = (docs.where("doc_id IS NOT NULL").withColumn("key", F.col("doc_id").cast("long"))
+             .unionByName(stored(numbered, "numbered")))
+    mix = (mix_sources(keyed.withColumn("doc_id", F.col("key"))).where("copies > 0")
+           .groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies")))
+    return keyed.join(mix, "key").select(*docs.columns, "copies")
 
 
 STAGES = [

@@ -14,3 +14,10 @@ def test_stages_keep_the_columns_and_only_remove(spark, sf_tiny):
         assert set(after) <= before and len(set(after)) == len(after), name
         assert docs.columns == columns or name == "source mixing"
     assert docs.columns == [*[c for c in docs.columns if c != "copies"], "copies"] and docs.count() > 50
+
+
+def test_documents_without_a_number_stay_in_the_mix(spark):
+    rows = [(i if i < 20 else None, f"text {i} of some words", "a" if i < 20 else "b") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "").where("source = 'b'").collect()
+    assert mixed and all(r.doc_id is None for r in mixed) and len({r.text for r in mixed}) == len(mixed)
