@@ -19,6 +19,7 @@ shingles: texts that share none of them cannot be similar enough.
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -158,18 +159,20 @@ def _neighbours(rows: DataFrame) -> DataFrame:
             .select("bucket", "doc").mapInArrow(pair, "a long, b long"))
 
 
-def _across(rows: DataFrame, key: str, condition: Column | str = "true") -> DataFrame:
+def _across(rows: DataFrame, key: str, *sides: tuple[str, str, Column]) -> DataFrame:
     """Pairs of documents with the same ``key`` in different groups.
 
     One side of such a pair is outside the largest group of its key, so pairs within that
-    group are never formed.
+    group are never formed.  Each of ``sides`` asks something of the documents outside it, of
+    the others, and of both; pairs that meet one of them are returned, or all without any.
     """
     largest = (rows.groupBy(key, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(key)
                .agg(F.max(F.struct("n", "group")).alias("most"), F.count(F.lit(1)).alias("groups"))
                .where("groups > 1").select(key, F.col("most.group").alias("largest")))
     outside = rows.join(largest, key).where("group <> largest")
-    return (outside.alias("x").join(rows.alias("y"), key).where(F.col("x.group") != F.col("y.group")).where(condition)
-            .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")))
+    found = [outside.where(x).alias("x").join(rows.where(y).alias("y"), key).where(F.col("x.group") != F.col("y.group")).where(both)
+             .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")) for x, y, both in sides or [("true", "true", F.lit(True))]]
+    return reduce(DataFrame.unionByName, found)
 
 
 def _sharing_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
@@ -199,10 +202,10 @@ def _sharing_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
                    "rare-shingles")
 
     def fits(short: str, long: str):
-        return (F.col(f"{short}.early") & (F.col(f"{short}.size") <= F.col(f"{long}.size"))
+        return ((F.col(f"{short}.size") <= F.col(f"{long}.size"))
                 & (F.col(f"{short}.size") >= F.col(f"{long}.size") * threshold - 1e-9))
 
-    return _across(first, "shingle", fits("x", "y") | fits("y", "x"))
+    return _across(first, "shingle", ("early", "true", fits("x", "y")), ("true", "early", fits("y", "x")))
 
 
 def _still_apart(shared: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
