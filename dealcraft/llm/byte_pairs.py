@@ -143,12 +143,6 @@ def split_words(block: spans.Block) -> spans.Tokens:
     return spans.Tokens(start, np.append(start[1:], len(block.data))[:len(start)], np.searchsorted(start, block.offsets))
 
 
-def _gathered(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``values[first[i]:first[i] + sizes[i]]`` for all ``i``, joined."""
-    before = np.cumsum(sizes) - sizes
-    return values[np.repeat(first - before, sizes) + np.arange(int(sizes.sum()))]
-
-
 class Encoder:
     """Queries over one table of ranks, with the words encoded so far."""
 
@@ -191,13 +185,13 @@ class Encoder:
             if len(which):
                 n = sizes[which]
                 self._load("word_bytes", {"word": np.repeat(which, n), "place": np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n),
-                                          "token": self.byte_tokens[_gathered(data, start[which], n)]})
+                                          "token": self.byte_tokens[spans.gathered(data, start[which], n)]})
                 found = self.connection.sql(query).to_arrow_table()
                 counts += np.bincount(found["word"].to_numpy(), minlength=len(start))
                 ids.append(found["token"].to_numpy())
         first = np.zeros(len(start), dtype=np.int64)
         first[order] = np.cumsum(counts[order]) - counts[order]
-        return _gathered(np.concatenate(ids), first, counts), counts
+        return spans.gathered(np.concatenate(ids), first, counts), counts
 
     def encode(self, block: spans.Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and the bounds of each text's ids."""
@@ -219,7 +213,7 @@ class Encoder:
             place = np.searchsorted(self.words, hashes)
         place = place[word]
         sizes = self.sizes[place]
-        return _gathered(self.ids, self.first[place], sizes), np.concatenate([[0], np.cumsum(sizes)])[words.at]
+        return spans.gathered(self.ids, self.first[place], sizes), np.concatenate([[0], np.cumsum(sizes)])[words.at]
 
     def decode(self, ids: np.ndarray, at: np.ndarray) -> list[bytes]:
         """The bytes of each text, given the ids of all texts and their bounds."""

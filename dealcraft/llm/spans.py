@@ -174,6 +174,12 @@ def total(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def gathered(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values[first[i]:first[i] + sizes[i]]`` for all ``i``, joined."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(first - before, sizes) + np.arange(int(sizes.sum()))]
+
+
 def repeated(values: np.ndarray) -> np.ndarray:
     """Flags of the values that occur twice or more, first occurrences included."""
     ordered = np.sort(values)
