@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcraft.operators import blend as B
 from dealcraft.operators.scaling import clip
-from dealcraft.session import output_path
+from dealcraft.session import cut_lineage, output_path
 from dealcraft.sources.predictions import long_predictions, write_submission
 from dealcraft.sources.tables import read_table
 
@@ -63,21 +65,24 @@ def final_blend(spark: SparkSession, data_dir: str, group_a=FINAL_GROUP_A, weigh
     Group B defaults to all models outside group A.  The blend is also written as a submission
     file, to ``out_dir`` or the session's output folder.
     """
-    values = B.per_model_values(_long(spark, data_dir), None if group_b is None else [*group_a, *group_b])
-    single = values.where(F.col("n_values") <= 1)
-    # An item with two different values from one model is dropped entirely.
-    multi = values.where(F.col("n_values") > 1).select("item_id").distinct()
-    kept = B.complete_items(single.join(multi, "item_id", "left_anti"))
-    out = B.blend_groups(kept, group_a, weight_a)
+    long = _long(spark, data_dir)
+    # The models are a handful of names; all of them count, also one without a single usable prediction.
+    models = {*group_a, *(group_b if group_b is not None else [r["model"] for r in long.select("model").distinct().collect()])}
+    out = stored_blend(B.per_model_values(long, sorted(models)), models, group_a, weight_a)
     write_submission(out, out_dir or output_path(spark, "final_blend"), "final_blend")
     return out
 
 
+def stored_blend(values: DataFrame, models: Collection[str], group_a: Collection[str], weight_a: float) -> DataFrame:
+    """The blend of the items with exactly one value from each of ``models``, computed once."""
+    return cut_lineage(B.blend_groups(B.complete_items(values.where(F.col("n_values") == 1), models), group_a, weight_a))
+
+
 def submission_write(spark: SparkSession, data_dir: str, model: str = "gbm_dense_fold5",
                      out_dir: str | None = None) -> DataFrame:
     """One model's mean prediction per item, clipped; also written as a gzip CSV to ``out_dir`` or the session's output folder."""
     values = B.per_model_values(_long(spark, data_dir), [model]).where(F.col("value").isNotNull())
-    out = values.select("item_id", clip(F.col("value"), 0.0, 1.0).alias("deal_probability"))
+    out = cut_lineage(values.select("item_id", clip(F.col("value"), 0.0, 1.0).alias("deal_probability")))
     write_submission(out, out_dir or output_path(spark, "submissions"), model)
     return out
 
@@ -133,7 +138,7 @@ _A = ", ".join(f"'{m}'" for m in FINAL_GROUP_A)
 FINAL_BLEND_SQL = f"""WITH {_LONG_CTE},
 one AS (SELECT * FROM pv WHERE item_id NOT IN (SELECT item_id FROM pv WHERE n_values > 1)),
 cv AS (SELECT * FROM one WHERE item_id IN (SELECT item_id FROM one GROUP BY item_id
-        HAVING count(*) = (SELECT count(DISTINCT model) FROM one)))
+        HAVING count(*) = (SELECT count(*) FROM (SELECT model FROM lp UNION SELECT unnest([{_A}])))))
 SELECT item_id, {_clip(f"0.9 * avg(value) FILTER (WHERE model IN ({_A})) + 0.1 * avg(value) FILTER (WHERE model NOT IN ({_A}))", 0.0, 1.0)} deal_probability
 FROM cv GROUP BY item_id"""
 

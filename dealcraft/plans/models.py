@@ -12,8 +12,8 @@ from dealcraft.functions import text as X
 from dealcraft.operators import lattice as L
 from dealcraft.operators import models as M
 from dealcraft.operators.blend import rmse
+from dealcraft.operators.factors import TOLERANCE, projections, singular_vectors
 from dealcraft.operators.grouping import fill_by_group_mean
-from dealcraft.operators.ranking import dense_codes
 from dealcraft.operators.scaling import clip
 from dealcraft.operators.specs import Spec
 from dealcraft.plans.lattices import DISTINCT_KEYS, LATTICE_KEYS, lattice_listings
@@ -80,15 +80,10 @@ def tfidf_svd_components(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return title_components(listings(spark, data_dir, ["title"]), k)
 
 
-def title_components(docs: DataFrame, k: int = 10) -> DataFrame:
-    tf = document_terms(docs, X.with_bigrams(X.tokens(X.text_or_empty("title"), 1)))
-    weights = tfidf_weights(tf, docs, None)
-    index = dense_codes(weights.select(F.lit(0).alias("__g"), "term"), ["__g"], "term", "term_index") \
-        .select("term", F.col("term_index").cast("int"))
-    long = weights.join(index, "term").select(*KEY, "term_index", "weight")
-    size = max(index.count(), 1)  # number of distinct terms: one number
-    vecs = M.sparse_rows(docs, long, KEY, "term_index", "weight", size)
-    return M.svd_components(vecs, KEY, k)
+def title_components(docs: DataFrame, k: int = 10, tolerance: float = TOLERANCE) -> DataFrame:
+    weights = cut_lineage(tfidf_weights(document_terms(docs, X.with_bigrams(X.tokens(X.text_or_empty("title"), 1))), docs, None))
+    vectors, _ = singular_vectors(weights, KEY, "term", "weight", k, tolerance=tolerance)
+    return projections(docs, weights, KEY, "term", "weight", vectors, k)
 
 
 # ---------------------------------------------------------------- boosted trees
@@ -178,10 +173,12 @@ def gbm_seed_ensemble(spark: SparkSession, data_dir: str, seeds=(0, 1, 2, 3, 4),
 
 
 def gbm_early_stopping(spark: SparkSession, data_dir: str, k: int = 5, first_rounds: int = 75,
-                       patience: int = 50, factor: float = 1.1, rate: float = 0.3) -> DataFrame:
+                       patience: int = 50, factor: float = 1.1, rate: float = 0.3,
+                       least_gain: float = 1e-4) -> DataFrame:
     """Best round per fold by validation RMSE (patience ``patience``), then a refit on all train with ``factor`` x the mean.
 
-    A fit that is still improving within its last ``patience`` rounds is repeated with twice as many.
+    A fit that is still improving within its last ``patience`` rounds is repeated with twice as many.  Only a loss
+    lower by the share ``least_gain`` is an improvement; losses are positive, so their number is bounded.
     One row per fold (stage 'fold') and one for the refit (stage 'refit', RMSE on train).
     """
     data = gbm_table(spark, data_dir, k)
@@ -192,7 +189,7 @@ def gbm_early_stopping(spark: SparkSession, data_dir: str, k: int = 5, first_rou
         while True:
             model = M.gbt(seed=f, rounds=rounds, rate=rate).fit(train.where(F.col("fold") != f))
             losses = [math.sqrt(v) for v in model.evaluateEachIteration(train.where(F.col("fold") == f), "squared")]
-            best, loss = M.best_round(losses, patience)
+            best, loss = M.best_round(losses, patience, least_gain)
             if len(losses) - best >= patience:
                 break
             rounds *= 2

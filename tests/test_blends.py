@@ -52,3 +52,13 @@ def test_blends_need_a_value_from_every_model(spark):
     long = spark.createDataFrame([("x", "m1", 0.2), ("x", "m2", None), ("y", "m1", 0.4)],
                                  "item_id string, model string, prediction double")
     assert B.complete_items(B.per_model_values(long)).collect() == []
+
+
+def test_final_blend_needs_one_value_from_every_model(spark):
+    long = spark.createDataFrame([
+        ("one of each", "a", 0.2), ("one of each", "b", 0.6), ("no a", "b", 0.5), ("two of a", "a", 0.1), ("two of a", "a", 0.3), ("two of a", "b", 0.5),
+        ("null in b", "a", 0.4), ("null in b", "b", None)], "item_id string, model string, prediction double")
+    values = B.per_model_values(long)
+    assert [tuple(r) for r in bl.stored_blend(values, {"a", "b"}, ["a"], 0.9).collect()] == [("one of each", pytest.approx(0.24))]
+    # A model of the blend without any row.
+    assert bl.stored_blend(values, {"a", "b", "c"}, ["a", "c"], 0.9).count() == 0

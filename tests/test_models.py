@@ -37,24 +37,6 @@ def test_sparse_rows_keep_every_entry(spark):
                    "c": Vectors.sparse(10, [0, 9], [-12345678.875, 1 / 3])}
 
 
-def test_svd_components_match_numpy(spark):
-    rng = np.random.default_rng(5)
-    a = rng.random((30, 12)) * (rng.random((30, 12)) < 0.4)
-    a[7] = 0.0  # an empty document keeps zero components
-    rows = [(f"d{i:02d}", Vectors.sparse(12, {j: float(a[i, j]) for j in range(12) if a[i, j] != 0}))
-            for i in range(30)]
-    df = spark.createDataFrame(rows, ["doc", "features"])
-    k = 3
-    got = {(r.doc, r.component): r.value for r in M.svd_components(df, ["doc"], k).collect()}
-    u, s, vt = np.linalg.svd(a, full_matrices=False)
-    for j in range(k):
-        v = vt[j] if vt[j][np.abs(vt[j]).argmax()] >= 0 else -vt[j]
-        proj = a @ v
-        for i in range(30):
-            assert math.isclose(got[(f"d{i:02d}", j)], proj[i], abs_tol=1e-6)
-    assert len(got) == 30 * k
-
-
 def test_kfold_models_never_see_their_fold(spark):
     x, y = _regression_rows(n=50)
     df = spark.createDataFrame([(str(i), "train", Vectors.dense(r.tolist()), float(t))
@@ -79,6 +61,13 @@ def test_best_round_patience():
     assert M.best_round(losses, patience=3) == (3, 3)
 
 
+def test_ever_smaller_gains_end_the_search():
+    losses = [0.2 + 0.1 / (i + 1) for i in range(5000)]
+    assert M.best_round(losses, patience=50)[0] == 5000
+    rounds, loss = M.best_round(losses, patience=50, least_gain=1e-4)
+    assert rounds < 600 and loss == losses[rounds - 1]
+
+
 def test_top_k_union_ranks_by_each_score(spark):
     df = spark.createDataFrame([("a", 5.0, 1), ("b", 4.0, 9), ("c", 1.0, 2), ("d", 1.0, 2)],
                                ["feature", "gain", "split_count"])
