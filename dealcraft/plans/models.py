@@ -116,19 +116,17 @@ def kfold_trees(data: DataFrame, k: int, rounds: int, seed: int = 0) -> tuple[Da
     return preds, models
 
 
-def train_and_report(data: DataFrame, names: DataFrame, k: int, rounds: int, out_dir: str, model: str) -> DataFrame:
-    """``kfold_trees`` with its reports, written under ``out_dir``.
+def write_reports(preds: DataFrame, labels: DataFrame, importance: DataFrame, out_dir: str, model: str) -> DataFrame:
+    """Write the reports on fold predictions (split, item_id, fold, prediction) under ``out_dir`` and return the predictions.
 
-    These are the RMSE per fold (``fold_rmse``), the feature importances per fold
-    (``importances``, with the features' ``names``) and the test predictions as a submission file.
-    The predictions are materialised once, so the reports and the returned frame do not refit or rescore.
+    These are the RMSE per fold (``fold_rmse``), the features' importances per fold (``importances``) and the test
+    predictions as a submission file.  The predictions are materialised once, so nothing is refitted or rescored.
     """
-    preds, models = kfold_trees(data, k, rounds)
     preds = cut_lineage(preds)
-    labelled = preds.join(data.where(F.col("label").isNotNull()).select(*KEY, "label"), KEY)
+    labelled = preds.join(labels.where(F.col("label").isNotNull()).select(*KEY, "label"), KEY)
     rmse(labelled.where(F.col("fold").isNotNull()), "label", "prediction", ["fold"]) \
         .write.mode("overwrite").parquet(f"{out_dir}/fold_rmse")
-    importances(models, names).write.mode("overwrite").parquet(f"{out_dir}/importances")
+    importance.write.mode("overwrite").parquet(f"{out_dir}/importances")
     write_submission(preds.where(F.col("split") == "test").select("item_id", F.col("prediction").alias("deal_probability")),
                      out_dir, model)
     return preds
@@ -138,10 +136,12 @@ def gbm_kfold_training(spark: SparkSession, data_dir: str, k: int = 5, rounds: i
                        out_dir: str | None = None) -> DataFrame:
     """Five-fold boosted trees: out-of-fold predictions for train, fold-mean predictions for test.
 
-    The reports of ``train_and_report`` go to ``out_dir`` (default: a fresh folder in the shared checkpoint directory).
+    The reports of ``write_reports`` go to ``out_dir`` (default: a fresh folder in the shared checkpoint directory).
     """
-    return train_and_report(gbm_table(spark, data_dir, k), M.feature_names(spark, GBM_FEATURES), k, rounds,
-                            out_dir or scratch_path(spark, "gbm-kfold"), "gbm_kfold")
+    data = gbm_table(spark, data_dir, k)
+    preds, models = kfold_trees(data, k, rounds)
+    return write_reports(preds, data, importances(models, M.feature_names(spark, GBM_FEATURES)),
+                         out_dir or scratch_path(spark, "gbm-kfold"), "gbm_kfold")
 
 
 def importances(models, names: DataFrame) -> DataFrame:

@@ -35,6 +35,8 @@ def test_sparse_rows_keep_every_entry(spark):
     got = {r.doc: r.features for r in M.sparse_rows(docs, long, ["doc"], "i", "x", 10).collect()}
     assert got == {"a": Vectors.sparse(10, [2, 7], [1e-17, 0.1]), "b": Vectors.sparse(10, [], []),
                    "c": Vectors.sparse(10, [0, 9], [-12345678.875, 1 / 3])}
+    vectors = M.sparse_rows(docs, long, ["doc"], "i", "x", 10)
+    assert sorted(map(tuple, M.vector_entries(vectors, ["doc"], "features").collect())) == sorted(map(tuple, long.collect()))
 
 
 def test_kfold_models_never_see_their_fold(spark):
