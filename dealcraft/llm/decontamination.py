@@ -73,19 +73,20 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, seed_words: int = 5
 
     ``coverage`` is the share of the item's words that lie in tiles of at least
     ``seed_words`` words.  Null and shorter texts match nothing.  Repeated rows give one
-    result row; further columns are ignored.
+    result row; different items of one number are compared apart, and the best match counts;
+    further columns are ignored.
     """
     def item_seeds(rows, block):
         seeds, first, tokens = _seeds(block, seed_words)
         text = tokens.doc[first]
         yield pa.RecordBatch.from_arrays(
-            [rows.column("item_id").take(pa.array(text)), pa.array(seeds.view(np.int64)),
+            [*[rows.column(c).take(pa.array(text)) for c in ("item_id", "item_version")], pa.array(seeds.view(np.int64)),
              pa.array((first - tokens.at[text]).astype(np.int32)), pa.array(np.diff(tokens.at)[text].astype(np.int32))],
-            ["item_id", "seed", "in_item", "n_words"])
+            ["item_id", "item_version", "seed", "in_item", "n_words"])
 
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    items = (benchmark.select("item_id", "text").distinct()
-             .mapInArrow(spans.over_texts(item_seeds), f"item_id {item_type}, seed long, in_item int, n_words int"))
+    items = (benchmark.select("item_id", F.xxhash64("text").alias("item_version"), "text").distinct()
+             .mapInArrow(spans.over_texts(item_seeds), f"item_id {item_type}, item_version long, seed long, in_item int, n_words int"))
     known = _seed_filter(items)
 
     def document_seeds(rows, block):
@@ -110,7 +111,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, seed_words: int = 5
 
     return (documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
             .mapInArrow(spans.over_texts(document_seeds), "doc_id long, version long, seed long, in_document int")
-            .join(items, "seed").groupBy("doc_id", "version", "item_id", "n_words")
+            .join(items, "seed").groupBy("doc_id", "version", "item_id", "item_version", "n_words")
             .agg(F.collect_set(F.struct("in_document", "in_item")).alias("pairs"))
             # Tiles cover at most as many words as their seeds touch.
             .where(F.size("pairs") * seed_words >= F.col("n_words") * min_coverage)

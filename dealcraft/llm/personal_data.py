@@ -103,6 +103,7 @@ def segments(text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, in
     """Candidate spans: first word, word after the last, start, end and features.
 
     Outer punctuation does not belong to a span; a span needs a digit or an at sign or word.
+    The model judges no span of over 120 characters; the patterns find those of any length.
     """
     out = []
     for i in range(len(words)):
@@ -213,13 +214,18 @@ def labelled_spots(texts: list[str]) -> list[tuple[str, list[Span]]]:
         examples.append((text, gold))
         for kind, start, end in gold:
             for form in _loose_forms(kind, text[start:end]):
-                examples.append((text[:start] + form + text[end:], [(kind, start, start + len(form))]
-                                 + [(k, a, b) for k, a, b in gold if b <= start]))
+                longer = len(form) - (end - start)
+                examples.append((text[:start] + form + text[end:], sorted(
+                    [(kind, start, start + len(form))] + [(k, a, b) for k, a, b in gold if b <= start]
+                    + [(k, a + longer, b + longer) for k, a, b in gold if a >= end], key=lambda s: s[1])))
     return examples
 
 
 def fit_model(documents: DataFrame, max_spots: int = 400) -> np.ndarray:
-    """Train on at most ``max_spots`` different spots of the documents, chosen by a hash."""
+    """Train on at most ``max_spots`` different spots of the documents, chosen by a hash.
+
+    Of a longer spot, the first 400 characters are an example; this bounds training only, not the search.
+    """
     def cut(batches):
         for batch in batches:
             found = {text[words[0][0]:words[-1][1]][:400] for text in batch.column("text").to_pylist() if text

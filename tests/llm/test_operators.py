@@ -279,6 +279,19 @@ def test_tiles_cover_reordered_passages(spark):
     assert sorted(decontamination.tile([(0, 0), (1, 1), (1, 5), (2, 6), (3, 7)], 3)) == [(1, 5, 5)]
 
 
+def test_benchmark_items_of_one_number_are_compared_apart(spark):
+    one, other = prose(7, 24).split(), prose(8, 24).split()
+    docs = table(spark, [f"{prose(1, 40)} {' '.join(one[:10])} {prose(2, 40)} {' '.join(other[14:])} {prose(3, 9)}", " ".join(other)])
+    items = spark.createDataFrame([("q", " ".join(one)), ("q", " ".join(other))], "item_id string, text string")
+    assert [tuple(r) for r in decontamination.contaminated(docs, items).collect()] == [(1, "q", 1.0, 1)]
+
+
+def test_later_addresses_stay_labelled_when_an_earlier_one_is_rewritten():
+    text = "mail joe@host.org or ann@site.com"  # addresses made up for the test
+    for example, gold in personal_data.labelled_spots([text]):
+        assert len(gold) == 2 and "ann" in example[gold[1][1]:gold[1][2]] and "joe" in example[gold[0][1]:gold[0][2]]
+
+
 def test_license_notices_are_located(spark):
     long_form = next(text for name, text, _ in license_scan.NOTICES if name == "MIT" and len(text) > 500)
     changed = long_form.replace("free of charge", "at no charge").replace("sublicense, ", "")
