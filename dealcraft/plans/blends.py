@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcraft.operators import blend as B
+from dealcraft.operators.scalar import with_scalars
 from dealcraft.operators.scaling import clip
 from dealcraft.session import cut_lineage, output_path
 from dealcraft.sources.predictions import long_predictions, write_submission
-from dealcraft.sources.tables import read_table
+from dealcraft.sources.tables import listings, read_table
 
 WEIGHTED = {"gbm_dense_fold5": 0.5, "bigru_kfold": 0.25, "ridge_tfidf": 0.25}
 WEIGHTED_GEOMETRIC = {"gbm_dense_fold5": 0.65, "cnn_title_desc": 0.05, "bigru_kfold": 0.3}
@@ -87,6 +88,29 @@ def submission_write(spark: SparkSession, data_dir: str, model: str = "gbm_dense
     return out
 
 
+def prediction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each stored prediction file, checked against the test listings before blending.
+
+    Counts its rows and exact repeats; its listings, and those with a null, with different, with impossible
+    predictions or that are no test listing; and the test listings without a prediction.
+    """
+    test = listings(spark, data_dir).where(F.col("split") == "test").select("item_id", F.lit(True).alias("known"))
+    rows = read_table(spark, data_dir, "model_predictions").select("source_file", "item_id", "deal_probability")
+    value = F.col("deal_probability")
+    # Equal rows are counted together first, which leaves a few rows for each file and listing.
+    items = (rows.groupBy("source_file", "item_id", value).agg(F.count("*").alias("copies"))
+             .groupBy("source_file", "item_id").agg(
+                 F.sum("copies").alias("n_rows"), (F.sum("copies") - F.count("*")).alias("n_repeats"), F.bool_or(value.isNull()).alias("null"),
+                 F.count(value).alias("values"), F.coalesce(F.bool_or((value < 0) | (value > 1)), F.lit(False)).alias("outside")))
+    checked = items.join(test, "item_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+    audit = checked.groupBy("source_file").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_repeats").alias("n_repeats"), F.count("*").alias("n_items"), F.count_if("null").alias("n_null"),
+        F.count_if(F.col("values") > 1).alias("n_conflicts"), F.count_if("outside").alias("n_out_of_range"), F.count_if(~F.col("known")).alias("n_unknown"),
+        F.count_if(F.col("known") & (F.col("values") > 0)).alias("found"))
+    return (with_scalars(audit, test.agg(F.count("*").alias("wanted")))
+            .withColumn("n_missing", F.col("wanted") - F.col("found")).drop("wanted", "found"))
+
+
 _MODEL_SQL = ("CASE WHEN regexp_matches(source_file, '_\\d{4}_\\d{4}\\.csv(\\.gz)?$') "
               "THEN regexp_replace(source_file, '_\\d{4}_\\d{4}\\.csv(\\.gz)?$', '') "
               "ELSE regexp_replace(source_file, '\\.csv(\\.gz)?$', '') END")
@@ -144,3 +168,15 @@ FROM cv GROUP BY item_id"""
 
 SUBMISSION_SQL = f"""WITH {_LONG_CTE}
 SELECT item_id, {_clip('value', 0.0, 1.0)} deal_probability FROM pv WHERE model = 'gbm_dense_fold5'"""
+
+PREDICTION_FILE_AUDIT_SQL = """
+WITH t AS (SELECT DISTINCT item_id FROM ads WHERE split = 'test'),
+p AS (SELECT source_file, item_id, CASE WHEN NOT isnan(deal_probability) THEN deal_probability END p FROM model_predictions)
+SELECT source_file, count(*) n_rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM p q WHERE q.source_file = p.source_file)) n_repeats,
+  count(DISTINCT item_id) n_items, count(DISTINCT item_id) FILTER (WHERE p IS NULL) n_null,
+  (SELECT count(*) FROM (SELECT item_id FROM p q WHERE q.source_file = p.source_file GROUP BY 1 HAVING count(DISTINCT q.p) > 1)) n_conflicts,
+  count(DISTINCT item_id) FILTER (WHERE p < 0 OR p > 1) n_out_of_range,
+  count(DISTINCT item_id) FILTER (WHERE item_id NOT IN (FROM t)) n_unknown,
+  (SELECT count(*) FROM t) - count(DISTINCT item_id) FILTER (WHERE p IS NOT NULL AND item_id IN (FROM t)) n_missing
+FROM p GROUP BY source_file
+"""

@@ -18,6 +18,7 @@ CASES = [
     (bl.model_diversity, bl.MODEL_DIVERSITY_SQL),
     (bl.final_blend, bl.FINAL_BLEND_SQL),
     (bl.submission_write, bl.SUBMISSION_SQL),
+    (bl.prediction_file_audit, bl.PREDICTION_FILE_AUDIT_SQL),
 ]
 
 
