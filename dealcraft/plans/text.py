@@ -56,16 +56,21 @@ def listing_text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of title and description side by side, with word density and their length ratio.
 
     Besides the per-column statistics of ``text_statistics`` (prefixed
-    ``title_`` and ``description_``): stop words and capitals per word and per
+    ``title_`` and ``description_``): punctuation and stop words per word, capitals per
     character, ``<col>_density`` = 10 * words / characters (0 for empty
     text), and ``title_description_ratio`` = title characters / (description
     characters + 1).  One narrow pass, no shuffle beyond the listing dedup.
     """
-    base = listings(spark, data_dir, ["title", "description"])
-    stats = text_statistics(text_statistics(base, "title", "title_"), "description", "description_")
+    return both_text_statistics(listings(spark, data_dir, ["title", "description"]))
+
+
+def both_text_statistics(rows: DataFrame) -> DataFrame:
+    """The columns of ``listing_text_statistics`` for the title and description of ``rows``."""
+    stats = text_statistics(text_statistics(rows.select(*KEY, "title", "description"), "title", "title_"), "description", "description_")
     extra = {}
     for p in ("title_", "description_"):
         n_chars, n_words = F.col(f"{p}n_chars"), F.col(f"{p}n_words")
+        extra[f"{p}punct_per_word"] = F.col(f"{p}n_punct") / (n_words + 1)
         extra[f"{p}stopwords_per_word"] = F.col(f"{p}n_stopwords") / (n_words + 1)
         extra[f"{p}capitals_per_char"] = F.col(f"{p}n_capitals") / (n_chars + 1)
         extra[f"{p}density"] = F.when(n_chars > 0, 10.0 * n_words / n_chars).otherwise(F.lit(0.0))
@@ -301,7 +306,7 @@ SELECT split, item_id, n_chars {prefix}n_chars, n_words {prefix}n_words, n_uniqu
   n_punct {prefix}n_punct, n_capitals {prefix}n_capitals, n_digits {prefix}n_digits,
   n_chars / (n_words + 1) {prefix}chars_per_word, n_unique_words / (n_words + 1) {prefix}unique_ratio,
   n_punct / (n_chars + 1) {prefix}punct_per_char, n_digits / (n_chars + 1) {prefix}digits_per_char,
-  n_stopwords / (n_words + 1) {prefix}stopwords_per_word, n_capitals / (n_chars + 1) {prefix}capitals_per_char,
+  n_punct / (n_words + 1) {prefix}punct_per_word, n_stopwords / (n_words + 1) {prefix}stopwords_per_word, n_capitals / (n_chars + 1) {prefix}capitals_per_char,
   CASE WHEN n_chars > 0 THEN 10.0 * n_words / n_chars ELSE 0.0 END {prefix}density FROM c
 """
 

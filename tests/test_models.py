@@ -105,7 +105,7 @@ def test_assembly_one_row_per_listing(spark, sf_tiny):
     assert table.select("split", "item_id").distinct().count() == n_listings
     bounds = table.agg(F.min("weekday").alias("lo"), F.max("weekday").alias("hi")).first()
     assert bounds.lo == 0.0 and bounds.hi == 1.0
-    assert {"avg_days_up_user", "n_words", "image_width", "log_price", "category_code"} <= set(table.columns)
+    assert {"avg_days_up_user", "title_n_words", "description_punct_per_word", "image_width", "log_price", "category_code"} <= set(table.columns)
 
 
 def test_gbm_kfold_training_rows_and_reports(spark, sf_tiny):
@@ -139,7 +139,7 @@ def test_full_recipe_has_every_block(spark, sf_tiny):
     ads = spark.read.parquet(f"{sf_tiny}/ads.parquet")
     assert table.count() == ads.select("split", "item_id").distinct().count()
     columns = set(table.columns)
-    assert {"log_price", "city_code", "weekday", "n_user_items", "n_words", "image_blur", "image_dullness", "log_population",
+    assert {"log_price", "city_code", "weekday", "n_user_items", "description_n_words", "image_confidence_1", "image_blur", "image_dullness", "log_population",
             "title_component_0", "title_component_9", "ridge_score"} <= columns
     assert sum(c.startswith("steady__") for c in columns) == math.floor(162 * 0.2)
     assert any(c.startswith("agg__") for c in columns)
