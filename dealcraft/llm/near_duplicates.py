@@ -12,14 +12,14 @@ sketches are shared most; what stays apart is aligned with its neighbours in the
 buckets, sorted by further sketches.  So most groups are found without their pairs.
 
 All candidates that are still in different groups are then compared.  In large buckets,
-such as those of a page template, these are only the pairs that share one of their rarest
-shingles: texts that share none of them cannot be similar enough.
+such as those of a page template, these are only the pairs that deviate alike from the
+document their bucket was aligned with.  Texts that deviate each in their own way are no
+more similar to each other than to that document, so a template does not pair up its pages.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +123,12 @@ def aligned_similarity(left: np.ndarray, right: np.ndarray, threshold: float) ->
     return matched / max(both - matched, 1)
 
 
+def _shingle_lists(column: pa.Array) -> list[np.ndarray]:
+    """The labelled shingles of each text."""
+    return [grams[at[k]:at[k + 1]] for block in spans.blocks(column)
+            for grams, at in [labelled_shingles(block)] for k in range(block.size)]
+
+
 def _sketched(documents: DataFrame) -> DataFrame:
     """``doc_id``, a text fingerprint and the sketches of each document that has words."""
     def sketch(rows, block):
@@ -159,64 +165,91 @@ def _neighbours(rows: DataFrame) -> DataFrame:
             .select("bucket", "doc").mapInArrow(pair, "a long, b long"))
 
 
-def _across(rows: DataFrame, key: str, *sides: tuple[str, str, Column]) -> DataFrame:
-    """Pairs of documents with the same ``key`` in different groups.
+def _across(rows: DataFrame, *key: str, where: Column | None = None) -> DataFrame:
+    """Rows ``x`` and ``y`` of documents with the same ``key`` in different groups.
 
     One side of such a pair is outside the largest group of its key, so pairs within that
-    group are never formed.  Each of ``sides`` asks something of the documents outside it, of
-    the others, and of both; pairs that meet one of them are returned, or all without any.
+    group are never formed.
     """
-    largest = (rows.groupBy(key, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(key)
+    largest = (rows.groupBy(*key, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(*key)
                .agg(F.max(F.struct("n", "group")).alias("most"), F.count(F.lit(1)).alias("groups"))
-               .where("groups > 1").select(key, F.col("most.group").alias("largest")))
-    outside = rows.join(largest, key).where("group <> largest")
-    found = [outside.where(x).alias("x").join(rows.where(y).alias("y"), key).where(F.col("x.group") != F.col("y.group")).where(both)
-             .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")) for x, y, both in sides or [("true", "true", F.lit(True))]]
-    return reduce(DataFrame.unionByName, found)
+               .where("groups > 1").select(*key, F.col("most.group").alias("largest")))
+    outside = rows.join(largest, [*key]).where("group <> largest")
+    apart = F.col("x.group") != F.col("y.group")
+    return outside.alias("x").join(rows.alias("y"), [*key]).where(apart if where is None else apart & where)
 
 
-def _sharing_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of ``texts`` (``doc``, ``group``, ``text``) in different groups that can reach ``threshold``.
+def _deviations(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """What sets each document apart from a centre: shingles that only one of the two has.
 
-    Shingles are ordered from the rarest.  Of similar texts, the first few shingles of both
-    have one in common; the shorter text needs fewer of them than the longer one.
+    Returns the rows of ``crowded`` (``centre``, ``doc``, ``group``), one for each such
+    shingle and one without a shingle, with the number of shingles of both texts and of
+    those that differ.
     """
-    def shingles(rows, block):
-        grams, at = labelled_shingles(block)
-        size = np.diff(at)
-        owner = pa.array(np.repeat(np.arange(block.size), size))
-        yield pa.RecordBatch.from_arrays([rows.column("doc").take(owner), rows.column("group").take(owner),
-                                          pa.array(np.repeat(size, size)), pa.array(grams.view(np.int64))],
-                                         ["doc", "group", "size", "shingle"])
-
-    found = stored(texts.select("doc", "group", "text").mapInArrow(
-        spans.over_texts(shingles), "doc long, group long, size long, shingle long"), "shingles")
-    ranked = (found.join(found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
-              .withColumn("rank", F.row_number().over(Window.partitionBy("doc").orderBy("n", "shingle"))))
-
-    def among_first(share: float):
-        return F.col("rank") <= F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1
-
-    first = stored(ranked.where(among_first(threshold) & (F.col("n") > 1))
-                   .select("doc", "group", "size", "shingle", among_first(2 * threshold / (1 + threshold)).alias("early")),
-                   "rare-shingles")
-
-    def fits(short: str, long: str):
-        return ((F.col(f"{short}.size") <= F.col(f"{long}.size"))
-                & (F.col(f"{short}.size") >= F.col(f"{long}.size") * threshold - 1e-9))
+    names = ["centre", "doc", "group", "size", "centre_size", "differing", "shingle"]
 
-    return _across(first, "shingle", ("early", "true", fits("x", "y")), ("true", "early", fits("y", "x")))
-
-
-def _still_apart(shared: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    def differ(batches):
+        for batch in batches:
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                original, own = (_shingle_lists(part.column(name)) for name in ("original", "text"))
+                found = [np.setxor1d(x, y, assume_unique=True) for x, y in zip(own, original)]
+                counts = np.array([len(f) for f in found])
+                each = np.arange(part.num_rows)
+                at = pa.array(np.concatenate([each, np.repeat(each, counts)]))
+                sizes = [pa.array(np.array(n, dtype=np.int64)).take(at)
+                         for n in ([len(x) for x in own], [len(x) for x in original], counts)]
+                shingles = pa.chunked_array([pa.nulls(part.num_rows, pa.int64()), pa.array(np.concatenate(found).view(np.int64))])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(c).take(at) for c in names[:3]] + sizes + [shingles.combine_chunks()], names)
+
+    return (crowded.join(texts.select(F.col("doc_id").alias("doc"), "text"), "doc")
+            .join(texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("original")), "centre")
+            .select("centre", "doc", "group", "text", "original")
+            .mapInArrow(differ, ", ".join(f"{c} long" for c in names)))
+
+
+def _deviating_alike(crowded: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ``crowded`` documents in different groups that can reach ``threshold``.
+
+    If a document is not similar to a centre, only documents that deviate from the centre in
+    some of the same shingles can be more similar to it.  How many they must share follows
+    from the sizes: so one of the shared ones is among the first few of each, from the rarest.
+    Documents with the shingles of the centre in another order are compared with all that
+    have nearly the same shingles.
+    """
+    share = (1 - threshold) / (1 + threshold)  # of the shingles of two similar texts, the most that may differ
+    found = stored(_deviations(crowded, texts), "deviations")
+    near = F.col("differing") <= share * (F.col("size") + F.col("centre_size"))
+    unshared = F.when(near, (F.col("differing") + share * (F.col("size") - F.col("centre_size"))) / 2).otherwise(
+        F.col("size") * (1 / threshold - 1))
+    alike = found.where(F.col("shingle").isNull() & near).select("centre", "doc", "group")
+    ordered = alike.where("doc = centre").select("centre", F.col("group").alias("centre_group"))
+    reordered = alike.join(ordered, "centre").where("group <> centre_group")
+    moved = (reordered.alias("x").join(alike.alias("y"), "centre").where("x.group <> y.group")
+             .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")))
+    common = found.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    first = stored(found.where("shingle IS NOT NULL").join(common, ["centre", "shingle"])
+                   .withColumn("rank", F.row_number().over(Window.partitionBy("centre", "doc").orderBy("n", "shingle")))
+                   .where((F.col("n") > 1) & (F.col("rank") <= unshared + 1 + 1e-9)), "first-deviations")
+
+    def early(one: str, other: str) -> Column:
+        differ = share * (F.col("x.size") + F.col("y.size")) + F.col(f"{one}.differing") - F.col(f"{other}.differing")
+        return F.col(f"{one}.rank") <= differ / 2 + 1 + 1e-9
+
+    return (_across(first, "centre", "shingle", where=early("x", "y") & early("y", "x"))
+            .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).unionByName(moved))
+
+
+def _still_apart(shared: DataFrame, centre: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """All pairs of documents in a bucket that are in different groups and can be similar."""
     rows = (shared.join(groups, F.col("doc") == F.col("node"), "left")
             .select("bucket", "n", "doc", F.coalesce("component", "doc").alias("group")))
     mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rows = stored(rows.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-    crowded = rows.where(F.col("n") > LARGE_BUCKET).select("doc", "group").distinct()
-    return (_across(rows.where(F.col("n") <= LARGE_BUCKET), "bucket")
-            .unionByName(_sharing_rare_shingles(texts.join(crowded, F.col("doc_id") == F.col("doc")), threshold)))
+    crowded = rows.where(F.col("n") > LARGE_BUCKET).join(centre, "bucket").select("centre", "doc", "group").distinct()
+    return (_across(rows.where(F.col("n") <= LARGE_BUCKET), "bucket").select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+            .unionByName(_deviating_alike(crowded, texts, threshold)))
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -231,10 +264,7 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold:
             keep = np.zeros(batch.num_rows, dtype=bool)
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                sides = []
-                for name in ("text_a", "text_b"):
-                    sides.append([grams[at[k]:at[k + 1]] for block in spans.blocks(part.column(name))
-                                  for grams, at in [labelled_shingles(block)] for k in range(block.size)])
+                sides = [_shingle_lists(part.column(name)) for name in ("text_a", "text_b")]
                 for k, (x, y) in enumerate(zip(*sides)):
                     keep[low + k] = aligned_similarity(x, y, threshold) >= threshold
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
@@ -275,7 +305,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.8) -> DataF
         near = near.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"c_{side}")), side, "left")
     apart = near.where(F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).select("a", "b")
     links = links.unionByName(stored(_similar(apart, sketches, texts, threshold), "neighbour-links"))
-    rest = _still_apart(shared, connected_components(links), texts, threshold)
+    rest = _still_apart(shared, centre, connected_components(links), texts, threshold)
     links = links.unionByName(_similar(rest, sketches, texts, threshold))
     # Repeated document numbers with different texts still are one document.
     same = sketched.join(equal.select("t1", "t2", "doc"), ["t1", "t2"]).select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))

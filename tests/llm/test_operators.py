@@ -1,6 +1,7 @@
 """The corpus operators against plain Python on small rows that the tests build."""
 
 import io
+import itertools
 import math
 import random
 import re
@@ -262,6 +263,33 @@ def test_near_copies_within_a_page_template_are_found(spark):
     assert groups == {i: i - 1 if i >= 160 and i % 2 else i for i in range(240)}
 
 
+def test_groups_around_a_template_equal_those_of_all_pairs(spark):
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(240)]
+
+    def edited(words, n):
+        words = list(words)
+        for at in rng.sample(range(len(words)), n):
+            words[at] = rng.choice(["", f"new{rng.randrange(10 ** 6)}", f"slot{rng.randrange(5)}"])
+        return [w for w in words if w]
+
+    texts = [template] + [edited(template, n) for n in range(1, 16) for _ in range(10)]
+    texts += [edited(texts[-k], 2) for k in range(1, 9)]  # copies of pages that are far from the template
+    texts += [template[:n] for n in (150, 170, 185, 200)] + [template[n:] for n in (60, 75)]
+    texts += [edited(template[120:] + template[:120], n) for n in (0, 1, 2)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+
+    shingles = [near_duplicates._shingle_lists(pa.array([" ".join(t)]))[0] for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and near_duplicates.aligned_similarity(shingles[a], shingles[b], 0.8) >= 0.8:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert len(set(group)) > 40
+    assert found == dict(enumerate(group))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 200)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
