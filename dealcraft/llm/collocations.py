@@ -48,7 +48,8 @@ def _words(rows: pa.RecordBatch, block: spans.Block) -> tuple[spans.Tokens, np.n
     """The words of a block, their keys, and whether the next word follows in the same piece."""
     tokens = spans.tokens(block, _IN_WORD)
     languages = next(spans.blocks(rows["lang"], max_bytes=1 << 62))
-    language = spans.span_hashes(languages.data, languages.offsets[:-1], languages.offsets[1:])
+    # Mixed first: a word may be spelt like its language, as "es" is in Spanish.
+    language = spans.mix(spans.span_hashes(languages.data, languages.offsets[:-1], languages.offsets[1:]) + U64(1))
     doc = tokens.doc
     keys = spans.mix(spans.span_hashes(block.data, tokens.start, tokens.end, spans.FOLDED_CODES) ^ language[doc])
     piece = np.cumsum(_IS_BREAK[block.data])[tokens.start] if len(doc) else doc

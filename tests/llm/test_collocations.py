@@ -58,6 +58,12 @@ def test_pairs_too_common_for_one_group(spark, monkeypatch):
     assert sorted(map(tuple, module.collocations(documents).collect())) == _expected(rows)
 
 
+def test_words_spelt_like_a_language(spark):
+    rows = [("Que es esto, en fr es que", "es"), ("que en es fr en es", "en"), ("es und en fr", "fr"), ("hier und da und es", None)] * 40
+    documents = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    assert sorted(map(tuple, module.collocations(documents).collect())) == _expected(rows)
+
+
 def test_tables_without_phrases(spark):
     assert module.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert module.collocations(spark.createDataFrame([(None, None), ("one", "en")], "text string, lang string")).count() == 0
