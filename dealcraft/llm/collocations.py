@@ -31,6 +31,8 @@ TOP_PHRASES = 2000
 #: A longer phrase with this share of a phrase's occurrences, in per cent, replaces it.
 COVERED_PERCENT = 80
 PAIR_BUCKET_BITS = 24
+#: Flags of this many neighbouring buckets travel in one row.
+FLAGS_IN_ROW = 1 << 16
 GROUP_SUFFIXES = 1 << 20
 #: Pairs in fuller buckets are dealt out by all words of the suffix.
 CROWDED = GROUP_SUFFIXES // 4
@@ -77,6 +79,22 @@ def _count(rows: pa.RecordBatch, block: spans.Block) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([none, none, pa.array(buckets), pa.array(n)], names)
 
 
+def _packed_flags(table: pa.Table) -> pa.Table:
+    """One row for the buckets of one part: a bit for each frequent one, and one for each crowded one."""
+    place = table["key"].to_numpy() % FLAGS_IN_ROW
+    frequent, crowded = np.zeros((2, FLAGS_IN_ROW), dtype=bool)
+    frequent[place] = True
+    crowded[place[table["crowded"].to_numpy()]] = True
+    return pa.table([table["part"][:1], pa.array([np.packbits(frequent).tobytes()]), pa.array([np.packbits(crowded).tobytes()])],
+                    names=["part", "frequent", "crowded"])
+
+
+def pair_flags(buckets: DataFrame) -> DataFrame:
+    """The buckets (``key``, ``n``) with frequent pairs as bits, in a fixed number of rows however many there are."""
+    return (buckets.where(F.col("n") >= LEAST_COUNT).select(F.expr(f"key div {FLAGS_IN_ROW}").alias("part"), "key", (F.col("n") >= CROWDED).alias("crowded"))
+            .groupBy("part").applyInArrow(_packed_flags, "part long, frequent binary, crowded binary"))
+
+
 def _suffixes(keys: np.ndarray, joined: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different suffixes that begin with a frequent pair, a row of keys for each, and their counts.
 
@@ -175,10 +193,10 @@ def collocations(documents: DataFrame, top: int = TOP_PHRASES) -> DataFrame:
                     .groupBy("lang", "word", "key").agg(F.sum("n").alias("n")), "phrase-words")
     words = counts.where("word IS NOT NULL")
     sums = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    often = counts.where(F.col("word").isNull() & (F.col("n") >= LEAST_COUNT)).select("key", (F.col("n") >= CROWDED).alias("crowded")).toPandas()
-    flags = np.zeros(1 << PAIR_BUCKET_BITS, dtype=np.uint8)
-    flags[often["key"].to_numpy(dtype=np.int64)] = 1 + often["crowded"].to_numpy(dtype=np.uint8)
-    shared = spark.sparkContext.broadcast(flags)
+    flags = np.zeros(((1 << PAIR_BUCKET_BITS) // FLAGS_IN_ROW, FLAGS_IN_ROW), dtype=np.uint8)
+    for row in pair_flags(counts.where("word IS NULL").select("key", "n")).collect():
+        flags[row.part] = sum(np.unpackbits(np.frombuffer(bits, dtype=np.uint8)) for bits in (row.frequent, row.crowded))
+    shared = spark.sparkContext.broadcast(flags.ravel())
     groups = (words.agg(F.sum("n")).first()[0] or 0) // GROUP_SUFFIXES + 1
 
     def suffix_rows(rows: pa.RecordBatch, block: spans.Block) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from dealcraft.llm import collocations as module
 
 
@@ -64,6 +66,16 @@ def test_words_spelt_like_a_language(spark):
     assert sorted(map(tuple, module.collocations(documents).collect())) == _expected(rows)
 
 
+def test_frequent_buckets_come_in_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(module, "CROWDED", 40)
+    buckets = spark.range(1 << 18).selectExpr("id AS key", "20 + id % 30 AS n")
+    rows = sorted(module.pair_flags(buckets).collect())
+    assert [r.part for r in rows] == list(range(4))
+    n = 20 + np.arange(1 << 18) % 30
+    for name, least in (("frequent", 30), ("crowded", 40)):
+        assert (np.unpackbits(np.frombuffer(b"".join(r[name] for r in rows), dtype=np.uint8)) == (n >= least)).all()
+
+
 def test_tables_without_phrases(spark):
     assert module.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert module.collocations(spark.createDataFrame([(None, None), ("one", "en")], "text string, lang string")).count() == 0
