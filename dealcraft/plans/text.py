@@ -110,9 +110,18 @@ def unique_word_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- n-grams and vocabularies
 
 def document_terms(docs: DataFrame, terms) -> DataFrame:
-    """(split, item_id, term, tf) from a column expression yielding each document's term list."""
-    exploded = docs.select(*KEY, F.explode(terms).alias("term"))
-    return exploded.groupBy(*KEY, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """(split, item_id, term, tf) from a column expression yielding each document's term list.
+
+    ``docs`` has one row per document, so its terms are counted within the row: sorted, equal
+    ones stand together, and the next start tells how many there are.  Nothing is grouped by document.
+    """
+    listed = docs.select(*KEY, F.sort_array(terms).alias("__terms"))
+    n = F.size("__terms")
+    starts = F.when(n > 0, F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | (F.get("__terms", i - 1) != F.get("__terms", i - 2))))
+    runs = F.transform("__starts", lambda i, k: F.struct(
+        F.get("__terms", i - 1).alias("term"),
+        (F.coalesce(F.get("__starts", k + 1), n + 1) - i).cast("long").alias("tf")))
+    return listed.withColumn("__starts", starts).select(*KEY, F.inline(runs))
 
 
 def stopword_filtered_terms(c) -> F.Column:

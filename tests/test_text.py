@@ -51,3 +51,15 @@ def test_tfidf_worked_case(spark):
     assert w[("1", "bb")] == pytest.approx(0.707107, abs=1e-6)
     assert w[("2", "aa")] == pytest.approx(0.508542, abs=1e-6)
     assert w[("2", "cc")] == pytest.approx(0.861037, abs=1e-6)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_terms_are_counted_within_the_row(spark):
+    docs = spark.createDataFrame([("train", "1", ["b", "a", "b", "b"]), ("train", "2", []), ("test", "1", ["a"]), ("test", "3", None)],
+                                 "split string, item_id string, t array<string>")
+    tf = tx.document_terms(docs, F.col("t"))
+    assert sorted(map(tuple, tf.collect())) == [("test", "1", "a", 1), ("train", "1", "a", 1), ("train", "1", "b", 3)]
+    assert "Aggregate" not in _plan(tf) and "Sort " not in _plan(tf)
