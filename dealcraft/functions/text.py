@@ -6,6 +6,8 @@ mean the same thing under RE2 (used by the SQL checks).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,23 +87,32 @@ def tokens(c: Column, min_len: int = 1) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit(f"{TOKEN_CHARS}{{{min_len},}}"), F.lit(0))
 
 
+def once(c: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(c)`` with ``c`` computed only once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(c), use), F.lit(0))
+
+
 def with_bigrams(toks: Column) -> Column:
     """Tokens followed by each adjacent pair joined by a space."""
-    n = F.size(toks)
-    pairs = F.when(n >= 2, F.zip_with(F.slice(toks, 1, n - 1), F.slice(toks, 2, n - 1),
-                                      lambda a, b: F.concat(a, F.lit(" "), b))) \
-        .otherwise(F.array().cast("array<string>"))
-    return F.concat(toks, pairs)
+    def joined(t: Column) -> Column:
+        n = F.size(t)
+        pairs = F.when(n >= 2, F.zip_with(F.slice(t, 1, n - 1), F.slice(t, 2, n - 1),
+                                          lambda a, b: F.concat(a, F.lit(" "), b))) \
+            .otherwise(F.array().cast("array<string>"))
+        return F.concat(t, pairs)
+
+    return once(toks, joined)
 
 
 def char_ngrams(c: Column, lo: int = 2, hi: int = 4) -> Column:
     """All character substrings of lengths ``lo`` to ``hi`` (code points)."""
-    n = F.length(c)
-    parts = []
-    for k in range(lo, hi + 1):
-        parts.append(F.when(n >= k, F.transform(F.sequence(F.lit(1), n - k + 1), lambda i: F.substring(c, i, k)))
-                     .otherwise(F.array().cast("array<string>")))
-    return F.concat(*parts)
+    def parts(t: Column) -> Column:
+        n = F.length(t)
+        return F.concat(*[
+            F.when(n >= k, F.transform(F.sequence(F.lit(1), n - k + 1), lambda i: F.substring(t, i, k)))
+            .otherwise(F.array().cast("array<string>")) for k in range(lo, hi + 1)])
+
+    return once(c, parts)
 
 
 def index_words(c: Column) -> Column:

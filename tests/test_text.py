@@ -63,3 +63,14 @@ def test_terms_are_counted_within_the_row(spark):
     tf = tx.document_terms(docs, F.col("t"))
     assert sorted(map(tuple, tf.collect())) == [("test", "1", "a", 1), ("train", "1", "a", 1), ("train", "1", "b", 3)]
     assert "Aggregate" not in _plan(tf) and "Sort " not in _plan(tf)
+
+
+
+def test_text_is_cut_up_once(spark):
+    docs = spark.createDataFrame([("aa bb cc",), ("",), (None,)], "t string")
+    words = docs.select(X.with_bigrams(X.tokens(F.col("t"))).alias("w"))
+    assert [r.w for r in words.collect()] == [["aa", "bb", "cc", "aa bb", "bb cc"], [], None]
+    assert _plan(words).count("regexp_extract_all") == 1
+    grams = docs.select(X.char_ngrams(F.lower("t"), 7, 8).alias("g"))
+    assert [r.g for r in grams.collect()] == [["aa bb c", "a bb cc", "aa bb cc"], [], []]
+    assert _plan(grams).count("lower(") == 1
