@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealcraft.functions import text as X
+from dealcraft.session import cut_lineage
 from dealcraft.sources.tables import listings
 from dealcraft.operators.scalar import with_scalars
 
@@ -162,6 +163,15 @@ def ngram_vocabulary(spark: SparkSession, data_dir: str, max_features: int = 170
     return vocab.select("term", "term_index", "n")
 
 
+def scaled_to_unit_length(rows: DataFrame, value: str) -> DataFrame:
+    """``value`` divided by the Euclidean length of its document's values.
+
+    One length for each document is joined back: sorting all terms by document would spill.
+    """
+    lengths = rows.groupBy(*KEY).agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("__length")).hint("shuffle_hash")
+    return rows.join(lengths, KEY).withColumn(value, F.col(value) / F.col("__length")).drop("__length")
+
+
 def tfidf_weights(tf: DataFrame, docs: DataFrame, max_features: int | None, vocab: DataFrame | None = None) -> DataFrame:
     """(1 + ln tf)(1 + ln(N / df)) over the ``max_features`` most frequent terms, rows scaled to unit length.
 
@@ -173,14 +183,16 @@ def tfidf_weights(tf: DataFrame, docs: DataFrame, max_features: int | None, voca
         # Every term is kept: the vocabulary grows with the corpus, so it is joined, not broadcast.
         vocab = corpus_counts(tf).select("term", "n_docs")
     else:
-        vocab = top_terms(corpus_counts(tf), max_features) if vocab is None else vocab
+        # Used for the weights and for their lengths; counted once.
+        vocab = cut_lineage(top_terms(corpus_counts(tf), max_features)) if vocab is None else vocab
         vocab = F.broadcast(vocab.select("term", "n_docs"))
     n_docs = docs.agg(F.count(F.lit(1)).alias("__N"))
     weighted = (with_scalars(tf.join(vocab, "term"), n_docs)
                 .withColumn("weight", (1 + F.log("tf")) * (1 + F.log(F.col("__N") / F.col("n_docs")))))
-    norm = Window.partitionBy(*KEY)
-    return weighted.withColumn("weight", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(norm))) \
-        .select(*KEY, "term", "weight")
+    if max_features is None:  # the terms have to be moved back to their documents anyway
+        length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*KEY)))
+        return weighted.select(*KEY, "term", (F.col("weight") / length).alias("weight"))
+    return scaled_to_unit_length(weighted, "weight").select(*KEY, "term", "weight")
 
 
 def description_word_terms(docs: DataFrame) -> DataFrame:
@@ -233,9 +245,9 @@ def sparse_feature_stack(spark: SparkSession, data_dir: str, word_features: int
     blocks = [dense]
     for prefix, terms, k in (("desc:", description_word_terms(base), word_features),
                              ("title:", title_char_terms(base), char_features)):
-        vocab = top_terms(corpus_counts(terms), k).select("term", "term_index")
+        vocab = cut_lineage(top_terms(corpus_counts(terms), k))
         size = vocab.agg(F.count(F.lit(1)).alias("__size"))
-        weights = tfidf_weights(terms, base, k).join(F.broadcast(vocab), "term")
+        weights = tfidf_weights(terms, base, k, vocab).join(F.broadcast(vocab.select("term", "term_index")), "term")
         blocks.append(weights.select(*KEY, (F.col("term_index") + F.lit(offset)).cast("int").alias("index"),
                                      F.concat(F.lit(prefix), F.col("term")).alias("name"),
                                      F.col("weight").alias("value")))

@@ -74,3 +74,10 @@ def test_text_is_cut_up_once(spark):
     grams = docs.select(X.char_ngrams(F.lower("t"), 7, 8).alias("g"))
     assert [r.g for r in grams.collect()] == [["aa bb c", "a bb cc", "aa bb cc"], [], []]
     assert _plan(grams).count("lower(") == 1
+
+
+
+def test_weights_are_scaled_without_sorting_terms(spark):
+    docs = spark.createDataFrame([("train", "1", "aa aa bb"), ("train", "2", "aa cc")], "split string, item_id string, description string")
+    tf = tx.document_terms(docs, X.tokens(F.col("description")))
+    assert "Window" not in _plan(tx.tfidf_weights(tf, docs, 100))
