@@ -286,13 +286,9 @@ def hashed_description_terms(spark: SparkSession, data_dir: str, bits: int = 28,
     base = listings(spark, data_dir, ["title", "description"]).where(F.col("split").isin("train", "test"))
     text = F.concat(X.text_or_empty("title"), F.lit(" "), X.text_or_empty("description"))
     words = F.filter(F.split(X.normalize_text(X.clean_title(text)), " "), lambda w: F.length(w) > 0)
-    n = F.size("words")
-    bigrams = F.when(n >= 2, F.zip_with(F.slice("words", 1, n - 1), F.slice("words", 2, n - 1),
-                                        lambda a, b: F.concat(a, F.lit(" "), b))).otherwise(F.array().cast("array<string>"))
-    terms = base.select(*KEY, words.alias("words")).select(*KEY, F.explode(F.concat("words", bigrams)).alias("term"))
-    counts = (terms.groupBy(*KEY, F.pmod(F.xxhash64("term"), F.lit(1 << bits)).cast("long").alias("bucket"))
-              .agg(F.count(F.lit(1)).cast("double").alias("n")))
-    scaled = counts.withColumn("value", F.col("n") / F.sqrt(F.sum(F.col("n") * F.col("n")).over(Window.partitionBy(*KEY))))
+    buckets = F.transform(X.with_bigrams(words), lambda w: F.pmod(F.xxhash64(w), F.lit(1 << bits)).cast("long"))
+    counts = document_terms(base, buckets).select(*KEY, F.col("term").alias("bucket"), F.col("tf").cast("double").alias("value"))
+    scaled = scaled_to_unit_length(counts, "value")
     common = (counts.where(F.col("split") == "train").groupBy("bucket").agg(F.count(F.lit(1)).alias("docs"))
               .where(F.col("docs") >= min_train_docs).select("bucket"))
     return scaled.join(common, "bucket", "left_semi").select(*KEY, "bucket", "value")

@@ -81,3 +81,8 @@ def test_weights_are_scaled_without_sorting_terms(spark):
     docs = spark.createDataFrame([("train", "1", "aa aa bb"), ("train", "2", "aa cc")], "split string, item_id string, description string")
     tf = tx.document_terms(docs, X.tokens(F.col("description")))
     assert "Window" not in _plan(tx.tfidf_weights(tf, docs, 100))
+
+
+
+def test_hashed_terms_need_no_window(spark, sf_tiny):
+    assert "Window" not in _plan(tx.hashed_description_terms(spark, sf_tiny))
