@@ -65,7 +65,6 @@ def test_terms_are_counted_within_the_row(spark):
     assert "Aggregate" not in _plan(tf) and "Sort " not in _plan(tf)
 
 
-
 def test_text_is_cut_up_once(spark):
     docs = spark.createDataFrame([("aa bb cc",), ("",), (None,)], "t string")
     words = docs.select(X.with_bigrams(X.tokens(F.col("t"))).alias("w"))
@@ -76,13 +75,11 @@ def test_text_is_cut_up_once(spark):
     assert _plan(grams).count("lower(") == 1
 
 
-
 def test_weights_are_scaled_without_sorting_terms(spark):
     docs = spark.createDataFrame([("train", "1", "aa aa bb"), ("train", "2", "aa cc")], "split string, item_id string, description string")
     tf = tx.document_terms(docs, X.tokens(F.col("description")))
     assert "Window" not in _plan(tx.tfidf_weights(tf, docs, 100))
 
 
-
 def test_hashed_terms_need_no_window(spark, sf_tiny):
     assert "Window" not in _plan(tx.hashed_description_terms(spark, sf_tiny))
