@@ -1,17 +1,5 @@
 """Intermediate tables in the shared checkpoint folder."""
 
-from __future__ import annotations
+from dealcraft.session import stored
 
-from pyspark.sql import DataFrame
-
-from dealcraft.session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
-
-    Later reads, also after the loss of an executor, start from these files.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
