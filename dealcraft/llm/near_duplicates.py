@@ -228,10 +228,15 @@ def _deviating_alike(crowded: DataFrame, texts: DataFrame, threshold: float) ->
     reordered = alike.join(ordered, "centre").where("group <> centre_group")
     moved = (reordered.alias("x").join(alike.alias("y"), "centre").where("x.group <> y.group")
              .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")))
-    common = found.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("n"))
-    first = stored(found.where("shingle IS NOT NULL").join(common, ["centre", "shingle"])
-                   .withColumn("rank", F.row_number().over(Window.partitionBy("centre", "doc").orderBy("n", "shingle")))
-                   .where((F.col("n") > 1) & (F.col("rank") <= unshared + 1 + 1e-9)), "first-deviations")
+    between = (found.where("shingle IS NOT NULL").groupBy("centre", "shingle")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low < high").select("centre", "shingle", "n"))
+    # Shingles found in one group only come first in every document's order: they link nothing.
+    own = Window.partitionBy("centre", "doc")
+    first = stored(found.join(between, ["centre", "shingle"])
+                   .withColumn("rank", F.col("differing") - F.count(F.lit(1)).over(own)
+                               + F.row_number().over(own.orderBy("n", "shingle")))
+                   .where(F.col("rank") <= unshared + 1 + 1e-9), "first-deviations")
 
     def early(one: str, other: str) -> Column:
         differ = share * (F.col("x.size") + F.col("y.size")) + F.col(f"{one}.differing") - F.col(f"{other}.differing")
@@ -242,8 +247,14 @@ def _deviating_alike(crowded: DataFrame, texts: DataFrame, threshold: float) ->
 
 
 def _still_apart(shared: DataFrame, centre: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of documents in a bucket that are in different groups and can be similar."""
-    rows = (shared.join(groups, F.col("doc") == F.col("node"), "left")
+    """All pairs of documents in a bucket that are in different groups and can be similar.
+
+    Similar documents share at least ``MIN_SHARED`` buckets, so they still share one when each
+    document leaves all but one of that many out, the largest ones.
+    """
+    largest = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("n"), "bucket"))
+    rows = (shared.withColumn("largest", largest).where(F.col("largest") >= MIN_SHARED)
+            .join(groups, F.col("doc") == F.col("node"), "left")
             .select("bucket", "n", "doc", F.coalesce("component", "doc").alias("group")))
     mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rows = stored(rows.join(mixed.select("bucket"), "bucket"), "mixed-buckets")

@@ -237,6 +237,15 @@ def test_lines_stay_in_the_first_document_only(spark):
     assert kept == {0: (texts[0], 3, 0), 1: ("short\nx", 3, 1), 2: (texts[2], 1, 0), 3: (texts[3], 2, 0)}
 
 
+def test_documents_that_share_too_few_sketches_are_not_compared(spark):
+    shared = spark.createDataFrame([(b, 2, d) for docs, buckets in (((1, 2), (10, 11)), ((3, 4), (20, 21, 22)))
+                                    for d in docs for b in buckets], "bucket long, n long, doc long")
+    centre, groups, texts = (spark.createDataFrame([], s) for s in
+                             ("bucket long, centre long", "node long, component long", "doc_id long, text string"))
+    pairs = near_duplicates._still_apart(shared, centre, groups, texts, 0.8)
+    assert {tuple(sorted(p)) for p in pairs.collect()} == {(3, 4)}
+
+
 def test_near_duplicates_of_a_common_original_form_one_group(spark):
     original = prose(1, 400).split()
     texts = [" ".join(original)]
